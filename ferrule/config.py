@@ -27,13 +27,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+JOB_DIR_CONF = "spark.ferrule.jobDir"
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A stable folder for one job over one input folder (models, outputs, progress)."""
+    """A stable folder for one job over one input folder (models, outputs, progress).
+
+    It lives under ``spark.ferrule.jobDir`` when that is set (set it to resume
+    jobs and streams across sessions), otherwise under this session's reliable
+    checkpoint folder."""
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    root = checkpoint_root(spark).rstrip("/")
-    # the checkpoint dir gets a random sub-folder per SparkContext; keep jobs beside it
-    base = root.rsplit("/", 1)[0] if "/" in root else root
-    return f"{base}/ferrule/{job}/{key}"
+    root = spark.conf.get(JOB_DIR_CONF, None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/ferrule/{job}/{key}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
