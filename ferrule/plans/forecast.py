@@ -34,6 +34,8 @@ CURRENT_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in S.HOUR_COLS]
     + [T.StructField("loaded_at", T.TimestampNTZType())]
 )
+# The stored table adds its partition column: the first day of the row's month.
+TABLE_SCHEMA = T.StructType(CURRENT_SCHEMA.fields + [T.StructField("month", T.DateType())])
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,30 +49,43 @@ def current_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_current_sheets(spark: SparkSession, incoming: DataFrame, table_path: str) -> DataFrame:
     """Merge raw sheet rows into the current table at ``table_path`` (Parquet,
-    partitioned by day). Only the days present in ``incoming`` are read and
+    partitioned by month). Only the months present in ``incoming`` are read and
     rewritten (dynamic partition overwrite); merging the same rows again leaves
-    the table unchanged. Returns the quarantined rows of ``incoming``."""
+    the table unchanged. Returns the quarantined rows of ``incoming``.
+
+    Months rather than days: corrections arrive up to about six weeks late, so a
+    load touches two or three months either way, while daily folders would
+    multiply the file count thirty-fold. Rows are range-partitioned on
+    (month, station_id, day), so a month's rows spread over many tasks and each
+    task writes few files."""
     quarantine = S.quarantined_sheet_rows(incoming)
+    month = F.trunc(F.col("day"), "month")
     if path_exists(spark, table_path):
-        touched = S.tag_sheet_rows(incoming).where(F.col("canon").isNotNull()).select("day").distinct()
-        existing = spark.read.schema(CURRENT_SCHEMA).parquet(table_path).join(touched, "day", "left_semi")
-        merged = S.merge_current(existing, incoming)
+        touched = (
+            S.tag_sheet_rows(incoming).where(F.col("canon").isNotNull() & F.col("day").isNotNull())
+            .select(month.alias("month")).distinct()
+        )
+        existing = spark.read.schema(TABLE_SCHEMA).parquet(table_path).join(touched, "month", "left_semi")
+        merged = S.merge_current(existing.select(*CURRENT_SCHEMA.fieldNames()), incoming)
     else:
         merged = S.current_sheets(incoming)
     # cut lineage: the table being rewritten is also an input of the merge
-    merged = merged.repartition("day").checkpoint(eager=True)
+    merged = (
+        merged.select(*CURRENT_SCHEMA.fieldNames(), month.alias("month"))
+        .repartitionByRange("month", "station_id", "day")
+        .checkpoint(eager=True)
+    )
     (
-        merged.select(*CURRENT_SCHEMA.fieldNames())
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
+        .partitionBy("month")
         .parquet(table_path)
     )
     return quarantine
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(CURRENT_SCHEMA).parquet(table_path).select(*CURRENT_SCHEMA.fieldNames())
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*CURRENT_SCHEMA.fieldNames())
 
 
 def sheet_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
