@@ -109,3 +109,32 @@ def pooled_vectors(encoded: DataFrame, table: DataFrame, key: str) -> DataFrame:
         .select(key, vector_to_array("m").alias("vector"))
     )
     return encoded.select(key).join(means, key, "left").select(key, "vector")
+
+
+def token_log_odds(encoded: DataFrame, labels: DataFrame, vocab: DataFrame, key: str,
+                   smoothing: float = 5.0) -> DataFrame:
+    """Smoothed log-odds of each vocabulary id between label 1 and label 0.
+
+    log_odds = ln((n1 + a) / (T1 + a V)) - ln((n0 + a) / (T0 + a V)), where n1 and
+    n0 count the id's occurrences among the kept ids of label-1 and label-0
+    documents, T1 and T0 are the total occurrences per label and V the number of
+    ids (<UNK> included, <PAD> excluded). One grouped aggregation over the
+    exploded ids; the per-label totals are two scalars."""
+    ids = encoded.join(labels.select(key, F.col("label").cast("int").alias("label")), key).select(
+        F.posexplode("token_ids").alias("pos", "token_id"), "length", "label"
+    ).where(F.col("pos") < F.col("length"))
+    counts = ids.groupBy("token_id").agg(
+        F.sum("label").alias("n1"), F.sum(F.lit(1) - F.col("label")).alias("n0")
+    )
+    totals = counts.agg(F.sum("n1").alias("t1"), F.sum("n0").alias("t0")).first()
+    pad_id, _ = special_ids(vocab)
+    v = vocab.where(F.col("token_id") != pad_id).count()
+    a = float(smoothing)
+    t1, t0 = float(totals["t1"] or 0), float(totals["t0"] or 0)
+    n1 = F.coalesce(F.col("n1"), F.lit(0)).cast("double")
+    n0 = F.coalesce(F.col("n0"), F.lit(0)).cast("double")
+    lo = F.log((n1 + a) / F.lit(t1 + a * v)) - F.log((n0 + a) / F.lit(t0 + a * v))
+    out = vocab.where(F.col("token_id") != pad_id).select("token_id").join(counts, "token_id", "left").select(
+        "token_id", lo.alias("log_odds")
+    )
+    return out

@@ -8,8 +8,12 @@ every comment as 40 token ids.
 The classifier is trained pass by pass: each pass continues from the previous
 pass's weights, is saved as a checkpoint and is measured on the validation
 comments; training stops after the first pass whose validation loss is below
-the target, and a rerun resumes from the last checkpoint. Its input is the
-mean of the comment's word vectors plus a hashed bag of all its tokens.
+the target, and a rerun resumes from the last checkpoint. Its input, built
+from the comment's 40 encoded ids, is the mean of their word vectors plus the
+sum, mean, maximum and minimum of their log-odds between the two labels
+(learned from the training comments and saved with the vocabulary) and the
+log of their count. These few summaries keep the model small, so it does not
+overfit the rare invented words.
 Scoring averages the probabilities of the last three checkpoints.
 """
 
@@ -18,7 +22,8 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint, Word2Vec, Word2VecModel
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint, Word2Vec, Word2VecModel
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +49,7 @@ TRAIN_HEAD = 12_000
 BATCH = 32
 MAX_PASSES = 30
 STOP_LOSS = 0.47
-HASH_FEATURES = 1 << 12
+LOG_ODDS_SMOOTHING = 5.0
 ITERS_PER_PASS = 5
 ENSEMBLE = 3
 
@@ -182,19 +187,59 @@ def comment_batches(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
 # ---------------------------------------------------------------- classifier
 
 def classifier_features(spark: SparkSession, data_dir: str, comments: DataFrame) -> DataFrame:
-    """comment_id, x: pooled word vector (zeros for an empty comment) and a binary
-    hashed bag of all tokens of the whole comment."""
+    """comment_id, x: over the comment's first 40 encoded ids (padding excluded),
+    the mean word vector, the sum, mean, maximum and minimum token log-odds and
+    ln(1 + count); a comment without ids gets zeros."""
     vocab, table = text_artifacts(spark, data_dir)
-    prepared = prepare(comments).select("comment_id", "tokens").persist()
-    enc = V.encode_tokens(prepared, vocab, "comment_id", SEQ_LEN)
-    pooled = V.pooled_vectors(enc, table, "comment_id")
-    zeros = F.array_repeat(F.lit(0.0), EMBED_DIM)
-    joined = prepared.join(pooled, "comment_id").select(
-        "comment_id", "tokens", array_to_vector(F.coalesce(F.col("vector"), zeros)).alias("pooled")
+    log_odds = spark.read.parquet(_log_odds_path(spark, data_dir))
+    enc = V.encode_tokens(prepare(comments).select("comment_id", "tokens"), vocab, "comment_id", SEQ_LEN)
+    ids = enc.select("comment_id", F.posexplode("token_ids").alias("pos", "token_id"), "length").where(
+        F.col("pos") < F.col("length")
     )
-    hashed = HashingTF(inputCol="tokens", outputCol="bag", numFeatures=HASH_FEATURES, binary=True).transform(joined)
-    hashed = VectorSizeHint(inputCol="pooled", size=EMBED_DIM, handleInvalid="error").transform(hashed)
-    return VectorAssembler(inputCols=["pooled", "bag"], outputCol="x").transform(hashed).select("comment_id", "x")
+    lookup = V.maybe_broadcast(
+        table.join(log_odds, "token_id").select(
+            "token_id", array_to_vector(F.col("vector").cast("array<double>")).alias("v"), "log_odds"
+        ),
+        V.BROADCAST_VECTOR_ROWS,
+    )
+    per_comment = ids.join(lookup, "token_id").groupBy("comment_id").agg(
+        Summarizer.mean(F.col("v")).alias("pooled"),
+        F.sum("log_odds").alias("lo_sum"),
+        F.avg("log_odds").alias("lo_mean"),
+        F.max("log_odds").alias("lo_max"),
+        F.min("log_odds").alias("lo_min"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    zeros = array_to_vector(F.array_repeat(F.lit(0.0), EMBED_DIM))
+    summaries = ["lo_sum", "lo_mean", "lo_max", "lo_min"]
+    joined = enc.select("comment_id").join(per_comment, "comment_id", "left").select(
+        "comment_id",
+        F.coalesce(F.col("pooled"), zeros).alias("pooled"),
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in summaries],
+        F.log1p(F.coalesce(F.col("n"), F.lit(0)).cast("double")).alias("log_n"),
+    )
+    sized = VectorSizeHint(inputCol="pooled", size=EMBED_DIM, handleInvalid="error").transform(joined)
+    return VectorAssembler(inputCols=["pooled", *summaries, "log_n"], outputCol="x").transform(sized).select(
+        "comment_id", "x"
+    )
+
+
+def _log_odds_path(spark: SparkSession, data_dir: str) -> str:
+    return f"{_artifact_dir(spark, data_dir)}/log_odds"
+
+
+def save_token_log_odds(spark: SparkSession, data_dir: str) -> None:
+    """Token log-odds from the training part of the labelled comments, saved with
+    the vocabulary so that scoring reuses them."""
+    path = _log_odds_path(spark, data_dir)
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    vocab, _ = text_artifacts(spark, data_dir)
+    parts = _labelled_parts(spark, data_dir).where(F.col("part") == "train")
+    train = distinct_comments(spark, data_dir).join(parts.select("comment_id"), "comment_id", "left_semi")
+    enc = V.encode_tokens(prepare(train).select("comment_id", "tokens"), vocab, "comment_id", SEQ_LEN)
+    table = V.token_log_odds(enc, parts, vocab, "comment_id", LOG_ODDS_SMOOTHING)
+    table.write.mode("overwrite").parquet(path)
 
 
 def _labelled_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,8 +252,8 @@ def _ckpt_dir(spark: SparkSession, data_dir: str) -> str:
     return f"{job_dir(spark, 'text', data_dir)}/checkpoints"
 
 
-def _metrics(pred: DataFrame, label: str = "label") -> DataFrame:
-    return pred.agg(
+def _metrics_by_part(pred: DataFrame, label: str = "label") -> DataFrame:
+    return pred.groupBy("part").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(binary_log_loss(F.col("p"), F.col(label))).alias("loss"),
         F.avg((threshold(F.col("p")) == F.col(label)).cast("double")).alias("accuracy"),
@@ -251,14 +296,15 @@ def train_classifier(spark: SparkSession, data_dir: str, seed: int = 0, max_pass
         if done[-1] >= max_passes:
             return done[-1]
     parts = _labelled_parts(spark, data_dir)
+    save_token_log_odds(spark, data_dir)
     comments = distinct_comments(spark, data_dir).join(parts.select("comment_id"), "comment_id", "left_semi")
     feats = classifier_features(spark, data_dir, comments)
     data = feats.join(parts, "comment_id").select(
         "comment_id", "x", F.col("label").cast("double").alias("label"), "part"
     ).persist()
     train = data.where(F.col("part") == "train")
-    val = data.where(F.col("part") == "validation")
-    n_in = len(data.first()["x"]) if data.first() is not None else 1
+    head = data.first()
+    n_in = len(head["x"]) if head is not None else 1
     weights = None
     start = 1
     if done:
@@ -277,10 +323,12 @@ def train_classifier(spark: SparkSession, data_dir: str, seed: int = 0, max_pass
             model = mlp.fit(train)
             weights = model.weights
             model.write().overwrite().save(f"{ckpt}/pass={p:02d}")
+            # both parts measured in one scan of the cached features
+            measured = {r["part"]: r for r in _metrics_by_part(_p1(model, data)).collect()}
             rows = []
-            for name, part in (("train", train), ("validation", val)):
-                r = _metrics(_p1(model, part)).first()
-                rows.append((p, name, int(r["n"]), r["loss"], r["accuracy"]))
+            for name in ("train", "validation"):
+                r = measured.get(name)
+                rows.append((p, name, 0, None, None) if r is None else (p, name, int(r["n"]), r["loss"], r["accuracy"]))
             spark.createDataFrame(rows, METRICS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
                 f"{ckpt}/metrics/pass_={p:02d}"
             )

@@ -88,3 +88,28 @@ def test_vocabulary_and_encoding_match_python(spark):
     for cid, toks in docs:
         seq = [ids.get(t, ids["<UNK>"]) for t in toks][:6]
         assert enc[cid] == (seq + [ids["<PAD>"]] * (6 - len(seq)), len(seq))
+
+
+def test_token_log_odds_match_python(spark):
+    import math
+
+    docs = [(1, ["a", "b", "a"], 1), (2, ["b", "c"], 0), (3, ["a", "zz"], 1), (4, [], 0), (5, ["c", "c", "b"], 0)]
+    df = spark.createDataFrame([(i, t) for i, t, _ in docs], "comment_id long, tokens array<string>")
+    labels = spark.createDataFrame([(i, y) for i, _, y in docs], "comment_id long, label int")
+    vocab = V.build_vocabulary(df, "tokens", 2)
+    enc = V.encode_tokens(df, vocab, "comment_id", 40)
+    got = {r["token_id"]: r["log_odds"] for r in V.token_log_odds(enc, labels, vocab, "comment_id", 5.0).collect()}
+    ids = {r["token"]: r["token_id"] for r in vocab.collect()}
+    n = {}
+    for _, toks, y in docs:
+        for t in toks:
+            tid = ids.get(t, ids["<UNK>"])
+            n.setdefault(tid, [0, 0])[y] += 1
+    t0 = sum(v[0] for v in n.values())
+    t1 = sum(v[1] for v in n.values())
+    v = len(ids) - 1
+    for tid in [i for t, i in ids.items() if t != "<PAD>"]:
+        c0, c1 = n.get(tid, [0, 0])
+        want = math.log((c1 + 5) / (t1 + 5 * v)) - math.log((c0 + 5) / (t0 + 5 * v))
+        assert abs(got[tid] - want) < 1e-12, tid
+    assert ids["<PAD>"] not in got
