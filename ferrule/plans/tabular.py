@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrule.config import job_dir
+from ferrule.config import job_dir, path_exists
 from ferrule.functions.numeric import binary_log_loss, clip_probability, dot, sigmoid, threshold
 from ferrule.models import gaussian as G
 from ferrule.operators.labels import MatchReport, attach_labels, match_report
@@ -271,6 +271,18 @@ def logistic_loss_trace(spark: SparkSession, data_dir: str, every: int = 500, ma
 HIDDEN_UNITS = 689
 
 
+HOLDOUT_SCHEMA = "n bigint, accuracy double, majority_rate double"
+
+
+def tabular_mlp_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout rows, accuracy and majority-class rate of the network, as saved by
+    :func:`tabular_mlp_job` (which runs first when nothing is saved yet)."""
+    path = f"{job_dir(spark, 'tabular_mlp', data_dir)}/holdout"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        tabular_mlp_job(spark, data_dir)
+    return spark.read.schema(HOLDOUT_SCHEMA).parquet(path)
+
+
 def tabular_mlp_job(spark: SparkSession, data_dir: str, seed: int = 0, max_iter: int = 20,
                     batch: int = 100) -> DataFrame:
     """106 -> 689 -> 2 network on standardised rows; 25% seeded holdout for the
@@ -288,15 +300,21 @@ def tabular_mlp_job(spark: SparkSession, data_dir: str, seed: int = 0, max_iter:
             blockSize=batch, maxIter=max_iter, seed=seed,
         )
         model = mlp.fit(data.where(~F.col("holdout")))
-        acc = (
+        pos = F.avg(F.col("label"))
+        report = (
             model.transform(data.where(F.col("holdout")))
-            .agg(F.avg((F.col("prediction") == F.col("label")).cast("double")))
-            .first()[0]
+            .agg(
+                F.count(F.lit(1)).alias("n"),
+                F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+                F.greatest(pos, F.lit(1.0) - pos).alias("majority_rate"),
+            )
+            .first()
         )
     finally:
         data.unpersist()
-    log.info("mlp holdout accuracy: %s", acc)
+    log.info("mlp holdout: %s", report.asDict())
     base = job_dir(spark, "tabular_mlp", data_dir)
+    spark.createDataFrame([report], HOLDOUT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/holdout")
     model.write().overwrite().save(f"{base}/model")
     save_stats(spark, stats, f"{base}/scaling")
     scored = score_mlp(spark, _test_rows(spark, data_dir).where(_no_null_features()), f"{base}/model", stats)
