@@ -221,7 +221,16 @@ def generative_train_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- logistic regression
 
+def require_both_classes(rows: DataFrame, label: str = "label") -> None:
+    """Fail with a clear message when the training rows lack a class (for
+    instance when every labelled row has a missing feature)."""
+    present = {r[0] for r in rows.select(F.col(label).cast("int")).distinct().limit(3).collect()}
+    if present != {0, 1}:
+        raise ValueError(f"training rows without missing features need labels 0 and 1, got {sorted(present)}")
+
+
 def fit_logistic(rows: DataFrame, max_iter: int = 100, tol: float = 1e-6):
+    require_both_classes(rows)
     lr = LogisticRegression(
         featuresCol="x", labelCol="label", regParam=0.0, elasticNetParam=0.0,
         maxIter=max_iter, tol=tol, family="binomial", standardization=True,
@@ -290,6 +299,7 @@ def tabular_mlp_job(spark: SparkSession, data_dir: str, seed: int = 0, max_iter:
     attach_report(spark, data_dir)
     stats = training_stats(spark, data_dir)
     rows = _scaled_fit_rows(spark, data_dir, stats)
+    require_both_classes(rows)
     split = holdout_split(rows.select("row_id"), "row_id", 0.25, seed)
     data = rows.join(split, "row_id").select(
         array_to_vector("features").alias("x"), F.col("label").cast("double").alias("label"), "holdout"
