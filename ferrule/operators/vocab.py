@@ -138,3 +138,46 @@ def token_log_odds(encoded: DataFrame, labels: DataFrame, vocab: DataFrame, key:
         "token_id", lo.alias("log_odds")
     )
     return out
+
+
+def token_log_odds_out_of_fold(encoded: DataFrame, labels: DataFrame, vocab: DataFrame, key: str,
+                               folds: int, smoothing: float = 5.0, seed: int = 0) -> DataFrame:
+    """(token_id, fold, log_odds): the smoothed log-odds of :func:`token_log_odds`
+    computed for each fold from the documents of all other folds.
+
+    A document's fold is a seeded hash of its key modulo ``folds``. Features of a
+    training document built from its own fold's row never saw its label, so a
+    model fitted on them is calibrated as on unseen documents. Counts per
+    (token, fold) are one grouped aggregation; subtracting them from the token
+    totals gives the out-of-fold counts, V x folds rows in all."""
+    fold = F.pmod(F.xxhash64(F.col(key), F.lit(int(seed))), F.lit(int(folds))).cast("int")
+    ids = encoded.join(labels.select(key, F.col("label").cast("int").alias("label")), key).select(
+        fold.alias("fold"), F.posexplode("token_ids").alias("pos", "token_id"), "length", "label"
+    ).where(F.col("pos") < F.col("length"))
+    per_fold = ids.groupBy("token_id", "fold").agg(
+        F.sum("label").alias("f1"), F.sum(F.lit(1) - F.col("label")).alias("f0")
+    )
+    fold_totals = {
+        r["fold"]: (float(r["t1"]), float(r["t0"]))
+        for r in per_fold.groupBy("fold").agg(F.sum("f1").alias("t1"), F.sum("f0").alias("t0")).collect()
+    }
+    all_t1 = sum(t[0] for t in fold_totals.values())
+    all_t0 = sum(t[1] for t in fold_totals.values())
+    # out-of-fold totals per fold: a folds-sized lookup, applied as a literal map
+    oof_t1 = F.create_map(*[x for f in range(folds) for x in (F.lit(f), F.lit(all_t1 - fold_totals.get(f, (0.0, 0.0))[0]))])
+    oof_t0 = F.create_map(*[x for f in range(folds) for x in (F.lit(f), F.lit(all_t0 - fold_totals.get(f, (0.0, 0.0))[1]))])
+    totals = per_fold.groupBy("token_id").agg(F.sum("f1").alias("n1"), F.sum("f0").alias("n0"))
+    pad_id, _ = special_ids(vocab)
+    tokens = vocab.where(F.col("token_id") != pad_id).select("token_id")
+    v = tokens.count()
+    a = float(smoothing)
+    grid = tokens.join(totals, "token_id", "left").select(
+        "token_id", "n1", "n0", F.explode(F.sequence(F.lit(0), F.lit(int(folds) - 1))).alias("fold")
+    )
+    oof = grid.join(per_fold, ["token_id", "fold"], "left")
+    n1 = (F.coalesce(F.col("n1"), F.lit(0)) - F.coalesce(F.col("f1"), F.lit(0))).cast("double")
+    n0 = (F.coalesce(F.col("n0"), F.lit(0)) - F.coalesce(F.col("f0"), F.lit(0))).cast("double")
+    t1 = F.element_at(oof_t1, F.col("fold"))
+    t0 = F.element_at(oof_t0, F.col("fold"))
+    lo = F.log((n1 + a) / (t1 + a * v)) - F.log((n0 + a) / (t0 + a * v))
+    return oof.select("token_id", "fold", lo.alias("log_odds"))

@@ -11,8 +11,9 @@ comments; training stops after the first pass whose validation loss is below
 the target, and a rerun resumes from the last checkpoint. Its input, built
 from the comment's 40 encoded ids, is the mean of their word vectors plus the
 sum, mean, maximum and minimum of their log-odds between the two labels
-(learned from the training comments and saved with the vocabulary) and the
-log of their count. These few summaries keep the model small, so it does not
+(learned from the training comments and saved with the vocabulary; training
+comments use out-of-fold values that never saw their own label) and the log
+of their count. These few summaries keep the model small, so it does not
 overfit the rare invented words.
 Scoring averages the probabilities of the last three checkpoints.
 """
@@ -50,6 +51,7 @@ BATCH = 32
 MAX_PASSES = 30
 STOP_LOSS = 0.47
 LOG_ODDS_SMOOTHING = 5.0
+LOG_ODDS_FOLDS = 5
 ITERS_PER_PASS = 5
 ENSEMBLE = 3
 
@@ -186,22 +188,28 @@ def comment_batches(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
 
 # ---------------------------------------------------------------- classifier
 
-def classifier_features(spark: SparkSession, data_dir: str, comments: DataFrame) -> DataFrame:
+def classifier_features(spark: SparkSession, data_dir: str, comments: DataFrame,
+                        out_of_fold: bool = False) -> DataFrame:
     """comment_id, x: over the comment's first 40 encoded ids (padding excluded),
     the mean word vector, the sum, mean, maximum and minimum token log-odds and
-    ln(1 + count); a comment without ids gets zeros."""
+    ln(1 + count); a comment without ids gets zeros.
+
+    With ``out_of_fold`` (training comments only) each comment's log-odds come
+    from the other folds' comments, so they never include its own label."""
     vocab, table = text_artifacts(spark, data_dir)
-    log_odds = spark.read.parquet(_log_odds_path(spark, data_dir))
     enc = V.encode_tokens(prepare(comments).select("comment_id", "tokens"), vocab, "comment_id", SEQ_LEN)
     ids = enc.select("comment_id", F.posexplode("token_ids").alias("pos", "token_id"), "length").where(
         F.col("pos") < F.col("length")
     )
-    lookup = V.maybe_broadcast(
-        table.join(log_odds, "token_id").select(
-            "token_id", array_to_vector(F.col("vector").cast("array<double>")).alias("v"), "log_odds"
-        ),
-        V.BROADCAST_VECTOR_ROWS,
-    )
+    vectors = table.select("token_id", array_to_vector(F.col("vector").cast("array<double>")).alias("v"))
+    if out_of_fold:
+        fold = F.pmod(F.xxhash64(F.col("comment_id"), F.lit(0)), F.lit(LOG_ODDS_FOLDS)).cast("int")
+        log_odds = V.maybe_broadcast(spark.read.parquet(_log_odds_path(spark, data_dir) + "_folds"))
+        ids = ids.withColumn("fold", fold).join(log_odds, ["token_id", "fold"])
+        lookup = V.maybe_broadcast(vectors, V.BROADCAST_VECTOR_ROWS)
+    else:
+        log_odds = spark.read.parquet(_log_odds_path(spark, data_dir))
+        lookup = V.maybe_broadcast(vectors.join(log_odds, "token_id"), V.BROADCAST_VECTOR_ROWS)
     per_comment = ids.join(lookup, "token_id").groupBy("comment_id").agg(
         Summarizer.mean(F.col("v")).alias("pooled"),
         F.sum("log_odds").alias("lo_sum"),
@@ -230,7 +238,8 @@ def _log_odds_path(spark: SparkSession, data_dir: str) -> str:
 
 def save_token_log_odds(spark: SparkSession, data_dir: str) -> None:
     """Token log-odds from the training part of the labelled comments, saved with
-    the vocabulary so that scoring reuses them."""
+    the vocabulary so that scoring reuses them, and their out-of-fold form used
+    for the training comments' own features."""
     path = _log_odds_path(spark, data_dir)
     if path_exists(spark, f"{path}/_SUCCESS"):
         return
@@ -238,8 +247,10 @@ def save_token_log_odds(spark: SparkSession, data_dir: str) -> None:
     parts = _labelled_parts(spark, data_dir).where(F.col("part") == "train")
     train = distinct_comments(spark, data_dir).join(parts.select("comment_id"), "comment_id", "left_semi")
     enc = V.encode_tokens(prepare(train).select("comment_id", "tokens"), vocab, "comment_id", SEQ_LEN)
-    table = V.token_log_odds(enc, parts, vocab, "comment_id", LOG_ODDS_SMOOTHING)
-    table.write.mode("overwrite").parquet(path)
+    V.token_log_odds_out_of_fold(enc, parts, vocab, "comment_id", LOG_ODDS_FOLDS, LOG_ODDS_SMOOTHING).write.mode(
+        "overwrite"
+    ).parquet(path + "_folds")
+    V.token_log_odds(enc, parts, vocab, "comment_id", LOG_ODDS_SMOOTHING).write.mode("overwrite").parquet(path)
 
 
 def _labelled_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,8 +308,12 @@ def train_classifier(spark: SparkSession, data_dir: str, seed: int = 0, max_pass
             return done[-1]
     parts = _labelled_parts(spark, data_dir)
     save_token_log_odds(spark, data_dir)
-    comments = distinct_comments(spark, data_dir).join(parts.select("comment_id"), "comment_id", "left_semi")
-    feats = classifier_features(spark, data_dir, comments)
+    comments = distinct_comments(spark, data_dir)
+    in_train = comments.join(parts.where(F.col("part") == "train").select("comment_id"), "comment_id", "left_semi")
+    in_val = comments.join(parts.where(F.col("part") != "train").select("comment_id"), "comment_id", "left_semi")
+    feats = classifier_features(spark, data_dir, in_train, out_of_fold=True).unionByName(
+        classifier_features(spark, data_dir, in_val)
+    )
     data = feats.join(parts, "comment_id").select(
         "comment_id", "x", F.col("label").cast("double").alias("label"), "part"
     ).persist()

@@ -113,3 +113,32 @@ def test_token_log_odds_match_python(spark):
         want = math.log((c1 + 5) / (t1 + 5 * v)) - math.log((c0 + 5) / (t0 + 5 * v))
         assert abs(got[tid] - want) < 1e-12, tid
     assert ids["<PAD>"] not in got
+
+
+def test_out_of_fold_log_odds_leave_out_own_fold(spark):
+    import math
+
+    docs = [(i, ["a", "b"] if i % 3 else ["a", "c", "c"], i % 2) for i in range(1, 41)]
+    df = spark.createDataFrame([(i, t) for i, t, _ in docs], "comment_id long, tokens array<string>")
+    labels = spark.createDataFrame([(i, y) for i, _, y in docs], "comment_id long, label int")
+    vocab = V.build_vocabulary(df, "tokens", 1)
+    enc = V.encode_tokens(df, vocab, "comment_id", 40)
+    got = {(r["token_id"], r["fold"]): r["log_odds"]
+           for r in V.token_log_odds_out_of_fold(enc, labels, vocab, "comment_id", 3, 5.0).collect()}
+    folds = {r["comment_id"]: r["f"] for r in df.select(
+        "comment_id", F.pmod(F.xxhash64(F.col("comment_id"), F.lit(0)), F.lit(3)).alias("f")).collect()}
+    ids = {r["token"]: r["token_id"] for r in vocab.collect()}
+    v = len(ids) - 1
+    for f in range(3):
+        n = {}
+        for cid, toks, y in docs:
+            if folds[cid] == f:
+                continue
+            for t in toks:
+                n.setdefault(ids[t], [0, 0])[y] += 1
+        t0 = sum(c[0] for c in n.values())
+        t1 = sum(c[1] for c in n.values())
+        for tid in [i for t, i in ids.items() if t != "<PAD>"]:
+            c0, c1 = n.get(tid, [0, 0])
+            want = math.log((c1 + 5) / (t1 + 5 * v)) - math.log((c0 + 5) / (t0 + 5 * v))
+            assert abs(got[(tid, f)] - want) < 1e-12, (tid, f)
