@@ -247,10 +247,14 @@ def save_token_log_odds(spark: SparkSession, data_dir: str) -> None:
     parts = _labelled_parts(spark, data_dir).where(F.col("part") == "train")
     train = distinct_comments(spark, data_dir).join(parts.select("comment_id"), "comment_id", "left_semi")
     enc = V.encode_tokens(prepare(train).select("comment_id", "tokens"), vocab, "comment_id", SEQ_LEN)
-    V.token_log_odds_out_of_fold(enc, parts, vocab, "comment_id", LOG_ODDS_FOLDS, LOG_ODDS_SMOOTHING).write.mode(
-        "overwrite"
-    ).parquet(path + "_folds")
-    V.token_log_odds(enc, parts, vocab, "comment_id", LOG_ODDS_SMOOTHING).write.mode("overwrite").parquet(path)
+    enc = enc.persist()
+    try:
+        V.token_log_odds_out_of_fold(enc, parts, vocab, "comment_id", LOG_ODDS_FOLDS, LOG_ODDS_SMOOTHING).write.mode(
+            "overwrite"
+        ).parquet(path + "_folds")
+        V.token_log_odds(enc, parts, vocab, "comment_id", LOG_ODDS_SMOOTHING).write.mode("overwrite").parquet(path)
+    finally:
+        enc.unpersist()
 
 
 def _labelled_parts(spark: SparkSession, data_dir: str) -> DataFrame:
