@@ -23,7 +23,7 @@ from ferrule.models.forecaster import (
 )
 from ferrule.operators import sheets as S
 from ferrule.operators.ordering import assign_batches
-from ferrule.sources.sinks import write_predictions_csv
+from ferrule.sources.sinks import read_predictions_csv, write_predictions_csv
 from ferrule.sources.tables import read_table
 
 LAST_TARGET_INDEX = S.WINDOW * TARGET_INDEX + S.WINDOW - 1  # PM2.5 one hour before the target
@@ -196,3 +196,11 @@ def forecast_score_job(spark: SparkSession, data_dir: str, out_path: str | None
     out = out_path or f"{job_dir(spark, 'forecast', data_dir)}/predictions_csv"
     write_predictions_csv(scored, out, block_order())
     return scored
+
+
+def forecast_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scoring job and read its ``id,value`` CSV back: the file a
+    downstream consumer receives, with the header and the column types checked."""
+    out = f"{job_dir(spark, 'forecast', data_dir)}/predictions_csv"
+    forecast_score_job(spark, data_dir, out)
+    return read_predictions_csv(spark, out, "id string, value double")

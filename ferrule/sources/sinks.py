@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def write_predictions_csv(df: DataFrame, path: str, order_by: Column, single_file: bool = False) -> None:
@@ -16,3 +16,8 @@ def write_predictions_csv(df: DataFrame, path: str, order_by: Column, single_fil
     if single_file:
         out = out.coalesce(1)
     out.write.mode("overwrite").option("header", True).csv(path)
+
+
+def read_predictions_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read back a prediction CSV written by :func:`write_predictions_csv`."""
+    return spark.read.option("header", True).schema(schema).csv(path)

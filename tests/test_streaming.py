@@ -20,3 +20,20 @@ def test_stream_equals_batch(spark, small_dir, stream_job, batch_job):
     got = stream_job(spark, small_dir)
     cols = want.columns
     assert rows(got.select(*cols).toPandas(), cols) == rows(want.toPandas(), cols)
+
+
+def test_forecast_csv_round_trip(spark, small_dir):
+    want = forecast.forecast_score_job(spark, small_dir)
+    got = forecast.forecast_predictions_csv(spark, small_dir)
+    assert got.columns == ["id", "value"]
+    assert rows(got.toPandas(), ["id", "value"]) == rows(want.toPandas(), ["id", "value"])
+
+
+def test_cluster_sizes_cover_every_tile(spark, small_dir):
+    from ferrule.plans import tiles
+
+    sizes = {r["cluster"]: (r["tiles"], r["anchors"]) for r in tiles.tile_cluster_sizes(spark, small_dir).collect()}
+    assert set(sizes) <= {0, 1}
+    assert sum(t for t, _ in sizes.values()) == tiles.tile_tensor_prep(spark, small_dir).count()
+    anchors = sum(a for _, a in sizes.values())
+    assert sizes.get(0, (0, 0))[1] * 2 >= anchors
