@@ -13,6 +13,7 @@ import logging
 
 from pyspark.ml.classification import (
     LogisticRegression,
+    LogisticRegressionModel,
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
@@ -381,3 +382,21 @@ def census_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip(p: Column) -> Column:
     return clip_probability(p)
+
+
+def logistic_train_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and mean log loss of the saved logistic fit on its own
+    standardised training rows (the fit runs first when nothing is saved)."""
+    base = job_dir(spark, "tabular_logistic", data_dir)
+    if not path_exists(spark, f"{base}/model/metadata"):
+        tabular_logistic_job(spark, data_dir)
+    model = LogisticRegressionModel.load(f"{base}/model")
+    stats = load_stats(spark, f"{base}/scaling")
+    w = [float(v) for v in model.coefficients.toArray()]
+    p = sigmoid(dot(F.col("features"), w) + F.lit(float(model.intercept)))
+    scored = _scaled_fit_rows(spark, data_dir, stats).select(p.alias("p"), "label")
+    return scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((threshold(F.col("p")) == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg(binary_log_loss(F.col("p"), F.col("label"))).alias("log_loss"),
+    )

@@ -36,7 +36,7 @@ from ferrule.functions.text import line_tokens, normalize_text, token_line, toke
 from ferrule.operators.labels import attach_labels, match_report
 from ferrule.operators.ordering import assign_batches, head_split
 from ferrule.operators import vocab as V
-from ferrule.sources.sinks import write_predictions_csv
+from ferrule.sources.sinks import read_predictions_csv, write_predictions_csv
 from ferrule.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -429,3 +429,9 @@ def text_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clip(p):
     return clip_probability(p)
+
+
+def text_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scoring job and read its ``id,label`` CSV back, as delivered."""
+    text_score_job(spark, data_dir)
+    return read_predictions_csv(spark, f"{job_dir(spark, 'text', data_dir)}/predictions_csv", "id bigint, label int")

@@ -34,3 +34,11 @@ def test_fits_refuse_training_rows_without_both_classes(spark, tmp_path):
         tabular.tabular_logistic_job(spark, str(tmp_path))
     with pytest.raises(ValueError, match="labels 0 and 1"):
         tabular.tabular_mlp_job(spark, str(tmp_path))
+
+
+def test_logistic_train_metrics_beat_majority(spark, data_dir):
+    m = tabular.logistic_train_metrics(spark, data_dir).first()
+    labels = tabular.fit_rows(spark, data_dir).agg(F.avg("label")).first()[0]
+    assert m["n"] == tabular.fit_rows(spark, data_dir).count()
+    assert m["accuracy"] > max(labels, 1 - labels)
+    assert 0 < m["log_loss"] < 0.69
