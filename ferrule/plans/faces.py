@@ -25,7 +25,7 @@ from ferrule.functions.pixels import channels_first, pooled_grey, to_rgb
 from ferrule.models import passes as MP
 from ferrule.operators.labels import match_report
 from ferrule.operators.ordering import seeded_head_split
-from ferrule.sources.sinks import write_predictions_csv
+from ferrule.sources.sinks import read_predictions_csv, write_predictions_csv
 from ferrule.sources.tables import read_table
 
 N_CLASSES = 7
@@ -266,3 +266,9 @@ def classify_faces_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     b = head["b"] - (mean * inv) @ head["w"]
     feats = latent(face_image_ingest(spark, data_dir))
     return classify_with_network(feats, {"w": w, "b": b}, N_LATENT)
+
+
+def face_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the classifier job and read its ``id,label`` CSV back, as delivered."""
+    face_classifier_job(spark, data_dir)
+    return read_predictions_csv(spark, f"{job_dir(spark, 'faces', data_dir)}/predictions_csv", "id bigint, label int")

@@ -37,3 +37,9 @@ def test_cluster_sizes_cover_every_tile(spark, small_dir):
     assert sum(t for t, _ in sizes.values()) == tiles.tile_tensor_prep(spark, small_dir).count()
     anchors = sum(a for _, a in sizes.values())
     assert sizes.get(0, (0, 0))[1] * 2 >= anchors
+
+
+def test_face_csv_round_trip(spark, small_dir):
+    want = faces.face_classifier_job(spark, small_dir).withColumnRenamed("image_id", "id")
+    got = faces.face_predictions_csv(spark, small_dir)
+    assert rows(got.toPandas(), ["id", "label"]) == rows(want.toPandas(), ["id", "label"])
