@@ -1,7 +1,10 @@
-"""The current sheet table: incremental upserts agree with one merge of all rows."""
+"""The current sheet table and scoring blocks: incremental upserts agree with one
+merge of all rows, and dirty blocks fold into the training-window layout."""
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from compare import rows
@@ -22,3 +25,40 @@ def test_upsert_in_batches_and_replay_equals_full_merge(spark, small_dir):
     want = forecast.current_sheet_rows(spark, small_dir)
     cols = want.columns
     assert rows(got.select(*cols).toPandas(), cols) == rows(want.toPandas(), cols)
+
+
+def test_block_vectors_fold_dirty_blocks(spark):
+    from ferrule.functions.readings import FEATURES
+    from ferrule.operators.sheets import block_vectors
+
+    def value(f, k):
+        return (k + 1) / 10 + 1 if FEATURES[f] == "SO2" else f + k / 10
+
+    # made up for the test: two scoring blocks with the usual dirt
+    rows = []
+    for f, name in enumerate(FEATURES):
+        cells = [str(value(f, k)) for k in range(9)]
+        if name == "NO":
+            cells[2] = "12#"
+        if name == "RAINFALL":
+            cells[0] = "NR"
+        rows.append(("id_0", "pm2.5 " if name == "PM2.5" else name, *cells))
+        if name != "CO":
+            rows.append(("id_1", name, *[str(value(f, k)) for k in range(9)]))
+    rows.append(rows[0])  # an exact repeat
+    rows.append(("id_0", "FOO", *["1"] * 9))  # an unknown feature
+    df = spark.createDataFrame(rows, "block_id string, feature string, " + ", ".join(f"h{k} string" for k in range(9)))
+    got = {r["block_id"]: r for r in block_vectors(df).collect()}
+
+    want0 = [value(f, k) for f in range(18) for k in range(9)]
+    want0[9 * FEATURES.index("NO") + 2] = 12.0
+    want0[9 * FEATURES.index("RAINFALL")] = 0.0
+    assert got["id_0"]["features"] == pytest.approx(want0)
+    assert (got["id_0"]["missing_features"], got["id_0"]["null_cells"]) == (0, 0)
+
+    co = FEATURES.index("CO")
+    feats1 = got["id_1"]["features"]
+    assert feats1[9 * co: 9 * co + 9] == [None] * 9
+    rest = [v for i, v in enumerate(feats1) if not 9 * co <= i < 9 * co + 9]
+    assert rest == pytest.approx([value(f, k) for f in range(18) if f != co for k in range(9)])
+    assert (got["id_1"]["missing_features"], got["id_1"]["null_cells"]) == (1, 9)
