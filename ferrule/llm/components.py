@@ -1,0 +1,58 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, functions as F
+
+
+def _star(links: DataFrame) -> DataFrame:
+    """Hang every node's larger neighbours, then its smaller ones, on the least of them."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+    large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    least = large.groupBy("a").agg(F.min("b").alias("m"))
+    small = large.join(least, "a")
+    return small.select("a", F.col("m").alias("b")).unionByName(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct()
+
+
+def connected(links: DataFrame) -> DataFrame:
+    """node, component (the smallest node it can reach) for every node with a link.
+
+    links has long columns a and b; null ends and links of a node to itself count for
+    nothing. Each step is a join and a grouping, written to the checkpoint folder;
+    the number of steps grows with the logarithm of the longest chain.
+    """
+    mark = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
+    before = links.agg(F.count("*"), mark).first()
+    while before[0]:
+        links = _star(links).checkpoint()
+        now = links.agg(F.count("*"), mark).first()
+        if now == before:
+            break
+        before = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("component"))
+    ).distinct()
+
+
+def links_within(members: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Confirmed links that join the same nodes into groups as all confirmed links would.
+
+    members has columns key and node (long): two nodes may be linked only if they share
+    a key. confirmed takes distinct pairs (a < b) and returns those that are linked.
+    First each key's nodes are compared with its smallest node alone. Only nodes that
+    still lie in different groups are then compared with each other, so a key with
+    thousands of like nodes never forms all their pairs.
+    """
+    shared = members.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    members = members.join(shared, "key").select("key", "node", "first").distinct().checkpoint()
+    led = confirmed(members.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()).checkpoint()
+    placed = members.join(connected(led), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
+    placed = placed.join(apart, "key").checkpoint()
+    others = placed.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
+    crossing = placed.join(others, "key").where((F.col("node") < F.col("b")) & (F.col("component") != F.col("other")))
+    return led.unionByName(confirmed(crossing.select(F.col("node").alias("a"), "b").distinct()))
