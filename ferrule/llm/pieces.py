@@ -8,6 +8,7 @@ of the pieces, and the best way to reach the place is kept as a backpointer.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ SPACE = "▁"
 #: Stands for a written U+2581, which no piece may match: it goes through bytes and so stays apart from a space.
 _WRITTEN = "\U0010ffff"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_KNOWN_WORDS = 100_000
+_KNOWN_WORDS = 300_000
 #: Characters of one group of equal-length words, at most.
 _GROUP = 1 << 18
 
@@ -33,6 +34,7 @@ class Pieces:
     """Vocabulary arrays. hashes are sorted; ids and scores follow their order."""
 
     hashes: np.ndarray
+    starts: np.ndarray  # whether a piece's hash has these first 20 bits
     ids: np.ndarray
     scores: np.ndarray
     longest: int
@@ -40,6 +42,7 @@ class Pieces:
     unknown_id: int
     worst: float
     written: list[bytes]
+    lengths: list[int]
 
 
 def _hashes(codes: np.ndarray, length: int) -> np.ndarray:
@@ -70,7 +73,9 @@ def load(model: bytes) -> Pieces:
     order = np.argsort(hashes)
     written = [b"" if read.is_control(i) else bytes([int(names[i][1:-1], 16)]) if read.is_byte(i) else names[i].replace(SPACE, " ").encode() for i in range(n)]
     byte_ids = np.array([read.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
-    return Pieces(hashes[order], own[order].astype(np.int32), scores[own][order], max(len(names[i]) for i in own), byte_ids, read.unk_id(), float(scores[own].min()) - 10, written)
+    starts = np.zeros(1 << 20, bool)
+    starts[hashes >> np.uint64(44)] = True
+    return Pieces(hashes[order], starts, own[order].astype(np.int32), scores[own][order], max(len(names[i]) for i in own), byte_ids, read.unk_id(), float(scores[own].min()) - 10, written, list(map(len, names)))
 
 
 def _best(pieces: Pieces, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,10 +88,12 @@ def _best(pieces: Pieces, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     window = np.zeros((rows, n), np.uint64)
     for length in range(1, longest + 1):
         window = ta.mix(window[:, : n - length + 1] + codes[:, length - 1 :] + np.uint64(1))
-        at = np.minimum(np.searchsorted(pieces.hashes, window), len(pieces.hashes) - 1)
-        hit = pieces.hashes[at] == window
-        score[length - 1, :, length - 1 :][hit] = pieces.scores[at[hit]]
-        ids[length - 1, :, length - 1 :][hit] = pieces.ids[at[hit]]
+        row, place = np.nonzero(pieces.starts[window >> np.uint64(44)])
+        wanted = window[row, place]
+        at = np.minimum(np.searchsorted(pieces.hashes, wanted), len(pieces.hashes) - 1)
+        hit = pieces.hashes[at] == wanted
+        score[length - 1, row[hit], place[hit] + length - 1] = pieces.scores[at[hit]]
+        ids[length - 1, row[hit], place[hit] + length - 1] = pieces.ids[at[hit]]
     score[0][ids[0] < 0] = pieces.worst
     total = np.full((rows, n + longest), -np.inf)
     total[:, longest - 1] = 0.0
@@ -99,6 +106,18 @@ def _best(pieces: Pieces, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return back + 1, ids[back, every[:, None], np.arange(n)[None, :]]
 
 
+def _with_bytes(pieces: Pieces, word: str, ids: np.ndarray) -> np.ndarray:
+    """Put the byte pieces of the character in each place that has no piece (-1)."""
+    out, at = [], 0
+    for i in ids.tolist():
+        if i < 0:
+            out.extend(pieces.byte_ids[list(word[at].replace(_WRITTEN, SPACE).encode())].tolist())
+        else:
+            out.append(i)
+        at += 1 if i < 0 else pieces.lengths[i]
+    return np.array(out, np.int32)
+
+
 def encode_words(pieces: Pieces, words: list[str]) -> list[np.ndarray]:
     """Piece ids of each word; characters without a piece become their UTF-8 bytes."""
     out: list[np.ndarray] = [np.zeros(0, np.int32)] * len(words)
@@ -107,18 +126,18 @@ def encode_words(pieces: Pieces, words: list[str]) -> list[np.ndarray]:
         alike = np.flatnonzero(lengths == n)
         for part in np.array_split(alike, max(1, -(-len(alike) * n // _GROUP))):
             codes = np.frombuffer("".join(words[i] for i in part).encode("utf-32-le"), np.uint32).reshape(len(part), n).astype(np.uint64)
-            lasts, ids = (x.tolist() for x in _best(pieces, codes))
+            lasts, ids = _best(pieces, codes)
+            end, every, found = np.full(len(part), n), np.arange(len(part)), []
+            while end.any():  # from the words' ends back to their begins
+                found.append(np.where(end > 0, ids[every, end - 1], -2))
+                end = np.where(end > 0, end - lasts[every, end - 1], 0)
+            found = np.stack(found[::-1], axis=1)
             for row, i in enumerate(part):
-                end, found = int(n), []
-                while end:
-                    piece, length = ids[row][end - 1], lasts[row][end - 1]
-                    if piece < 0:
-                        char = words[i][end - 1].replace(_WRITTEN, SPACE)
-                        found.extend(pieces.byte_ids[list(char.encode()[::-1])].tolist())
-                    else:
-                        found.append(piece)
-                    end -= length
-                out[i] = np.array(found[::-1], np.int32)
+                out[i] = found[row]
+            short, bare = (found == -2).any(axis=1), (found == -1).any(axis=1)
+            for row in np.flatnonzero(short | bare):
+                own = found[row][found[row] > -2]
+                out[part[row]] = _with_bytes(pieces, words[part[row]], own) if bare[row] else own
     return out
 
 
@@ -176,7 +195,7 @@ def decode(encoded: DataFrame, model: bytes, tokens_column: str = "tokens", outp
     return encoded.mapInArrow(decoded, _with(encoded, output, T.StringType()))
 
 
-def model_file(spark: SparkSession, folder: str, name: str = "piece_bpe_32k.model") -> bytes:
+def model_file(folder: str, name: str = "piece_bpe_32k.model") -> bytes:
     """The bytes of a model file that the Spark driver can read."""
     with open(f"{folder}/{name}", "rb") as f:
         return f.read()
@@ -187,9 +206,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model is read from the folder that the environment variable TOKENIZER_DIR names.
     """
-    import os
-
-    model = model_file(spark, os.environ["TOKENIZER_DIR"])
+    model = model_file(os.environ["TOKENIZER_DIR"])
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     back = decode(encode(documents, model), model)
     return back.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", F.expr("decoded <=> text").alias("exact"))

@@ -136,6 +136,18 @@ def score(documents: DataFrame, model: tuple[np.ndarray, float], id_column: str
     return rows.mapInArrow(scored, "doc_id long, score double, offending array<struct<begin: long, end: long, score: double>>")
 
 
+def keep_clean(documents: DataFrame, model: tuple[np.ndarray, float], text_column: str = "text") -> DataFrame:
+    """The rows whose text scores below THRESHOLD, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast((model[0].astype(np.float32), model[1]))
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ta.slices(batches, text_column):
+            features, first, sentence_of, _, _ = _sentences(batch.column(text_column))
+            yield batch.filter(pa.array(_noisy_or(_sentence_scores(*shared.value, features, first), sentence_of) < THRESHOLD))
+
+    return documents.mapInArrow(kept, documents.schema)
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of each document, learned from the labels of three quarters of them."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -14,7 +14,7 @@ TEXTS = ["Hello world", "  two  spaces\n\ttabs ", "", None, " ", "日本語 und
 
 @pytest.fixture(scope="module")
 def model():
-    return p.model_file(None, os.environ["TOKENIZER_DIR"])
+    return p.model_file(os.environ["TOKENIZER_DIR"])
 
 
 def test_decoding_gives_back_the_text(spark, model):
