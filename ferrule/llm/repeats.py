@@ -8,10 +8,14 @@ A symbol is a word or a byte. The search has two levels:
    rule out all windows they stand for.
 2. The windows whose representative is repeated are compared at full length.
 
+Whole texts are compared in the first level too. All windows of a text with an exact copy
+are repeated; for the comparison with other texts one copy sends them.
+
 Texts are dealt into blocks of bounded size. A block sends each distinct hash once,
 with a mark if it has it several times, to the bucket that owns this range of
 hashes. Common passages therefore cost one number a block however many documents
-hold them. The bucket answers with one bit a hash. Hashes have 64 bits.
+hold them. The bucket answers with two bits a hash: whether the corpus repeats it, and
+whether this block is the first that has it. Hashes have 64 bits.
 """
 
 from __future__ import annotations
@@ -29,9 +33,9 @@ BLOCK_BYTES = 2 << 20
 BUCKET_SYMBOLS = 8 << 20
 
 _SENT = "block int, bucket int, hashes binary, many binary"
-_ANSWER = "block int, bucket int, bits binary"
+_ANSWER = "block int, bucket int, repeated binary, first binary"
 _SENT_ARROW = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("hashes", pa.binary()), ("many", pa.binary())])
-_ANSWER_ARROW = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("bits", pa.binary())])
+_ANSWER_ARROW = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("repeated", pa.binary()), ("first", pa.binary())])
 
 #: Reads a text column: 64-bit symbols, and the index of each text's first symbol.
 Reader = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -78,98 +82,112 @@ class Search:
         cut = np.flatnonzero(np.diff(owner, prepend=-1, append=1 << 62))
         return [(int(owner[a]), int(a), int(b)) for a, b in zip(cut[:-1], cut[1:])]
 
-    def answered(self, hashes: np.ndarray, bits: dict[int, bytes]) -> np.ndarray:
-        """Whether each of the sorted distinct hashes is repeated in the corpus."""
+    def answered(self, hashes: np.ndarray, answers: dict[int, bytes]) -> np.ndarray:
+        """The bits that the buckets gave for sorted distinct hashes."""
         found = np.zeros(len(hashes), bool)
         for bucket, a, b in self.ranges(hashes):
-            found[a:b] = np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=b - a)
+            found[a:b] = np.unpackbits(np.frombuffer(answers[bucket], np.uint8), count=b - a)
         return found
 
-    def short(self, texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Symbols, bounds, whole windows and each window's representative (0: no whole window)."""
-        symbols, bounds = self.read(*ta.text_bytes(texts["text"]))
-        whole = ta.whole_windows(bounds, self.length)
-        if not whole.any():
-            return symbols, bounds, whole, np.zeros(len(whole), np.uint64)
-        pieces = ta.window_hashes(symbols, self.half) | np.uint64(1)
-        least = _slid(pieces, self.length - self.half + 1, np.minimum)
-        return symbols, bounds, whole, np.where(whole, least, np.uint64(0))
-
-    def representatives(self, symbols: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct representatives, and whether more than one place has each."""
-        if not least.any():
-            return np.zeros(0, np.uint64), np.zeros(0, bool)
-        width = self.length - self.half
-        pieces = ta.window_hashes(symbols, self.half) | np.uint64(1)
-        edge = np.zeros(width, np.uint64)
-        most = _slid(np.concatenate((edge, least, edge)), width + 1, np.maximum)
-        return _unique(pieces[most == pieces])
-
-    def survivors(self, least: np.ndarray, distinct: np.ndarray, repeated: np.ndarray) -> np.ndarray:
-        """Starts of the windows whose representative is repeated."""
-        if not len(distinct):
-            return np.zeros(0, np.int64)
-        change = np.flatnonzero(np.diff(least, prepend=~least[:1]))
-        own = least[change]
-        kept = (own > 0) & repeated[np.minimum(np.searchsorted(distinct, own), len(distinct) - 1)]
-        return np.flatnonzero(np.repeat(kept, np.diff(np.append(change, len(least)))))
-
     def first_level(self, texts: pa.Table) -> pa.Table:
-        symbols, _, _, least = self.short(texts)
-        return self.sent(texts["block"][0].as_py(), *self.representatives(symbols, least))
+        return self.sent(texts["block"][0].as_py(), *_Block(self, texts).short())
 
     def second_level(self, texts: pa.Table, answers: pa.Table) -> pa.Table:
         """Full-length hashes of the surviving windows, and the first answer for the block itself."""
         if not texts.num_rows or not answers.num_rows:
             return _SENT_ARROW.empty_table()
-        block = texts["block"][0].as_py()
-        symbols, _, _, least = self.short(texts)
-        distinct, _ = self.representatives(symbols, least)
-        repeated = self.answered(distinct, _bits(answers))
-        windows = ta.window_hashes(symbols, self.length)[self.survivors(least, distinct, repeated)]
-        own = pa.table([[block], [-1 - block], [np.packbits(repeated).tobytes()], [b""]], schema=_SENT_ARROW)
-        return pa.concat_tables([own, self.sent(block, *_unique(windows))])
+        number, block = texts["block"][0].as_py(), _Block(self, texts)
+        repeated, first = (self.answered(block.short()[0], _by_bucket(answers, x)) for x in ("repeated", "first"))
+        own = pa.table([[number], [-1 - number], [np.packbits(repeated).tobytes()], [np.packbits(first).tobytes()]], schema=_SENT_ARROW)
+        return pa.concat_tables([own, self.sent(number, *block.long(repeated, first)[2:])])
 
     def covered(self, texts: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """For each symbol of the block whether a repeated window covers it; and the bounds."""
-        symbols, bounds, _, least = self.short(texts)
-        bits = _bits(answers)
-        if not bits:
-            return np.zeros(len(symbols), bool), bounds
-        distinct, _ = self.representatives(symbols, least)
-        own = bits.pop(-1 - texts["block"][0].as_py())
-        starts = self.survivors(least, distinct, np.unpackbits(np.frombuffer(own, np.uint8), count=len(distinct)).astype(bool))
-        windows = ta.window_hashes(symbols, self.length)[starts]
-        order = np.argsort(windows)
-        ordered = windows[order]
-        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
-        found = np.repeat(self.answered(ordered[first], bits), np.diff(np.append(first, len(ordered))))
-        begins = starts[order[found]]
-        step = np.zeros(len(symbols) + 1, np.int32)
-        step[begins] = 1
-        step[begins + self.length] -= 1
-        return np.cumsum(step[:-1], dtype=np.int32) > 0, bounds
-
-
-def _bits(answers: pa.Table) -> dict[int, bytes]:
-    return dict(zip(answers["bucket"].to_pylist(), answers["bits"].to_pylist()))
+        block = _Block(self, texts)
+        step = np.zeros(len(block.symbols) + 1, np.int32)
+        repeated, first = (_by_bucket(answers, x) for x in ("repeated", "first"))
+        if repeated:
+            own, size = -1 - texts["block"][0].as_py(), len(block.short()[0])
+            level = (np.unpackbits(np.frombuffer(x.pop(own), np.uint8), count=size).astype(bool) for x in (repeated, first))
+            copied, starts, hashes, _ = block.long(*level)
+            starts = starts[~copied[starts]]
+            found = self.answered(hashes, repeated)[np.searchsorted(hashes, block.windows[starts])] if len(starts) else []
+            step[starts[found]] = 1
+            step[starts[found] + self.length] -= 1
+            return (np.cumsum(step[:-1], dtype=np.int32) > 0) | copied, block.bounds
+        return step[:-1] > 0, block.bounds
+
+
+class _Block:
+    """The texts of one block as symbols, with what both levels compare."""
+
+    def __init__(self, search: Search, texts: pa.Table):
+        self.search = search
+        self.symbols, self.bounds = search.read(*ta.text_bytes(texts["text"]))
+        self.whole = ta.whole_windows(self.bounds, search.length)
+        self.least = np.zeros(0, np.uint64)  # each window's representative; 0: no whole window
+        self.texts = ta.stretch_hashes(self.symbols, self.bounds)
+        self.long_texts = np.diff(self.bounds) >= search.length
+        self._short: tuple[np.ndarray, np.ndarray] | None = None
+
+    def short(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted distinct hashes of representatives and texts, and whether each occurs more than once."""
+        if self._short is None:
+            if not self.whole.any():
+                self._short = np.zeros(0, np.uint64), np.zeros(0, bool)
+            else:
+                width = self.search.length - self.search.half
+                pieces = ta.window_hashes(self.symbols, self.search.half) | np.uint64(1)
+                self.least = np.where(self.whole, _slid(pieces, width + 1, np.minimum), np.uint64(0))
+                edge = np.zeros(width, np.uint64)
+                most = _slid(np.concatenate((edge, self.least, edge)), width + 1, np.maximum)
+                self._short = _unique(np.concatenate((pieces[most == pieces], self.texts[self.long_texts])))
+        return self._short
+
+    def long(self, repeated: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each symbol is in a text with an exact copy; starts of the windows to compare;
+        their sorted distinct hashes, and whether each is known to occur more than once."""
+        distinct, _ = self.short()
+        if not len(distinct):
+            return np.zeros(len(self.symbols), bool), np.zeros(0, np.int64), distinct, np.zeros(0, bool)
+        place = np.minimum(np.searchsorted(distinct, self.texts), len(distinct) - 1)
+        copied = (self.long_texts & repeated[place]).repeat(np.diff(self.bounds))
+        sender = (self.long_texts & repeated[place] & first[place]).repeat(np.diff(self.bounds))
+
+        change = np.flatnonzero(np.diff(self.least, prepend=~self.least[:1]))
+        own = self.least[change]
+        kept = (own > 0) & repeated[np.minimum(np.searchsorted(distinct, own), len(distinct) - 1)]
+        survives = np.repeat(kept, np.diff(np.append(change, len(self.least))))
+        n = len(survives)
+        starts = np.flatnonzero(survives & (~copied[:n] | sender[:n]))
+        self.windows = ta.window_hashes(self.symbols, self.search.length)
+        return copied, starts, *_unique(np.concatenate((self.windows[starts], self.windows[starts[sender[starts]]])))
+
+
+def _by_bucket(answers: pa.Table, column: str) -> dict[int, bytes]:
+    return dict(zip(answers["bucket"].to_pylist(), answers[column].to_pylist()))
 
 
 def _answer(sent: pa.Table) -> pa.Table:
-    """One bit for each hash that a bucket got: set if the corpus has it more than once."""
+    """For each hash that a bucket got: does the corpus repeat it, is this the first block with it."""
     if sent["bucket"][0].as_py() < 0:
-        return pa.table([sent["block"], sent["bucket"], sent["hashes"]], schema=_ANSWER_ARROW)
+        return pa.table([sent["block"], sent["bucket"], sent["hashes"], sent["many"]], schema=_ANSWER_ARROW)
+    sent = sent.sort_by("block")
     parts = [np.frombuffer(x.as_buffer(), np.uint64) for x in sent["hashes"]]
     sizes = [len(x) for x in parts]
     many = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=n) for x, n in zip(sent["many"], sizes)]
     hashes, repeated = np.concatenate(parts), np.concatenate(many).astype(bool)
-    order = np.argsort(hashes)
+    order = np.argsort(hashes, kind="stable")
     ordered = hashes[order]
-    equal = ordered[1:] == ordered[:-1]
-    repeated[order[1:][equal]] = True
-    repeated[order[:-1][equal]] = True
-    bits = [np.packbits(x).tobytes() for x in np.split(repeated, np.cumsum(sizes)[:-1])]
-    return pa.table([sent["block"], sent["bucket"], pa.array(bits, pa.binary())], schema=_ANSWER_ARROW)
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    of = np.cumsum(new) - 1
+    begin = np.flatnonzero(new)
+    group = np.logical_or.reduceat(repeated[order], begin) | (np.diff(np.append(begin, len(order))) > 1)
+    repeated[order] = group[of]
+    first = np.zeros(len(order), bool)
+    first[order[begin]] = True
+    packed = ([np.packbits(x).tobytes() for x in np.split(bits, np.cumsum(sizes)[:-1])] for bits in (repeated, first))
+    return pa.table([sent["block"], sent["bucket"], *packed], schema=_ANSWER_ARROW)
 
 
 def without_repeats(

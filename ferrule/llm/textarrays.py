@@ -96,6 +96,13 @@ def window_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
     return mix((sums[length:] - sums[:n]) * _power(_BASE_INVERSE, n))
 
 
+def stretch_hashes(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hash of the symbols between each two neighbouring bounds."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(symbols * _power(_BASE, len(symbols)))))[bounds]
+    own = np.diff(sums) * _power(_BASE_INVERSE, len(symbols) + 1)[bounds[:-1]]
+    return mix(own + np.diff(bounds).astype(np.uint64))
+
+
 def byte_symbols(data: np.ndarray) -> np.ndarray:
     """A 64-bit symbol for each byte, for window_hashes."""
     return _BYTES[data]
