@@ -38,21 +38,43 @@ def connected(links: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def links_within(members: DataFrame, confirmed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def sharing(members: DataFrame) -> DataFrame:
+    """The rows (key, node) whose key has more than one node."""
+    shared = members.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("key")
+    return members.join(shared, "key").select("key", "node").distinct()
+
+
+def links_within(members: DataFrame, confirmed: Callable[[DataFrame], DataFrame], oddness: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Confirmed links that join the same nodes into groups as all confirmed links would.
 
     members has columns key and node (long): two nodes may be linked only if they share
     a key. confirmed takes distinct pairs (a < b) and returns those that are linked.
-    First each key's nodes are compared with its smallest node alone. Only nodes that
-    still lie in different groups are then compared with each other, so a key with
-    thousands of like nodes never forms all their pairs.
+
+    First each key's nodes are compared with its smallest node alone. The nodes that then
+    still share a key with another group go to oddness, which returns node and odd for those
+    that can be linked with any other node among them; the smaller odd is, the likelier.
+    They are compared with their key's least odd node, and only what is apart even then is
+    compared pair by pair. So a key with thousands of like nodes never forms all their pairs.
     """
-    shared = members.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    members = members.join(shared, "key").select("key", "node", "first").distinct().checkpoint()
-    led = confirmed(members.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()).checkpoint()
-    placed = members.join(connected(led), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    placed = placed.join(apart, "key").checkpoint()
+    led = confirmed(_led(members.withColumn("odd", F.lit(0)))).checkpoint()
+    still = _apart(members, led)
+    still = still.join(oddness(still.select("node").distinct()), "node").select("key", "node", "odd").checkpoint()
+    led = led.unionByName(confirmed(_led(still))).checkpoint()
+    placed = _apart(still, led).checkpoint()
     others = placed.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
     crossing = placed.join(others, "key").where((F.col("node") < F.col("b")) & (F.col("component") != F.col("other")))
     return led.unionByName(confirmed(crossing.select(F.col("node").alias("a"), "b").distinct()))
+
+
+def _led(members: DataFrame) -> DataFrame:
+    """Pairs of each key's least odd node with the key's other nodes."""
+    first = members.groupBy("key").agg(F.min(F.struct("odd", "node"))["node"].alias("first"))
+    pairs = members.join(first, "key").where("node <> first")
+    return pairs.select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()
+
+
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """key, node and component of the keys whose nodes the links leave in several groups."""
+    placed = members.join(connected(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    several = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
+    return placed.join(several, "key")

@@ -8,11 +8,18 @@ line's segments may lie, and a banded bit-parallel edit distance decides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from ferrule.llm import textarrays as ta
+from ferrule.llm.components import connected, links_within, sharing
 
-from ferrule.llm.components import connected, links_within
+#: Hashes of lines that may have partners are sent to every executor up to this number; more are joined by a shuffle.
+BROADCAST_LINES = 1_000_000
 
 
 def edit_distances(left: list[str], right: list[str], most: int) -> np.ndarray:
@@ -79,18 +86,36 @@ def _banded(left: list[str], right: list[str], m: np.ndarray, n: np.ndarray, mos
     return distance
 
 
-def _keys(line: Column, size: Column, most: int) -> Column:
-    """Hashes of a line's own segments and of the places where a shorter line's may lie."""
-    parts, keys = most + 1, []
+def _spans(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, ...]:
+    """Bytes of all texts; of each line with min_chars characters or more the text, the place in
+    it, begin and end; the number of characters before each byte; and where characters begin."""
+    data, bounds = ta.text_bytes(texts)
+    feeds = np.flatnonzero(data == 10)
+    count = 1 + np.diff(np.searchsorted(feeds, bounds))
+    starts, ends = np.sort(np.concatenate((bounds[:-1], feeds + 1))), np.sort(np.concatenate((bounds[1:], feeds)))
+    text = np.repeat(np.arange(len(count)), count)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+    begins = (data & 0xC0) != 0x80
+    before = np.concatenate(([0], np.cumsum(begins)))
+    long = before[ends] - before[starts] >= min_chars
+    return data, text[long], place[long], starts[long], ends[long], before, np.append(np.flatnonzero(begins), len(data))
+
+
+def _keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray, begins: np.ndarray, most: int) -> np.ndarray:
+    """Hashes of each line's own segments and of the places where a shorter line's may lie."""
+    parts, first, size = most + 1, before[starts], before[ends] - before[starts]
+    froms, tos, salts = [], [], []
     for shorter in range(most + 1):
         length = size - shorter
-        base, wide = F.floor(length / parts), length % parts  # the last `wide` segments have one character more
+        base, wide = length // parts, length % parts  # the last `wide` segments have one character more
         for i in range(parts):
-            start = base * i + F.greatest(F.lit(0), wide - (parts - i))
-            width = base + F.when(wide >= parts - i, 1).otherwise(0)
+            start = base * i + np.maximum(0, wide - (parts - i))
+            width = base + (wide >= parts - i)
             for shift in range(max(-i, shorter - (most - i)), min(i, shorter + most - i) + 1):
-                keys.append(F.xxhash64(length, F.lit(i), F.substring(line, (start + shift + 1).cast("int"), width.cast("int"))))
-    return F.array_distinct(F.array(*keys))
+                froms.append(begins[first + start + shift])
+                tos.append(begins[first + start + shift + width])
+                salts.append(length * parts + i)
+    return ta.mix(ta.span_hashes(data, np.stack(froms), np.stack(tos)) + np.stack(salts).astype(np.uint64)).T
 
 
 def _within(most: int):
@@ -101,27 +126,53 @@ def _within(most: int):
     return test
 
 
-def line_classes(lines: DataFrame, max_edits: int = 2) -> DataFrame:
-    """Group distinct lines that are within max_edits edits of each other.
+def _scan(documents: DataFrame, min_chars: int, most: int, kind: str) -> DataFrame:
+    """Lines of documents (doc, text) by their hash: with their places, segment keys or text."""
+
+    def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ta.slices(batches, "text"):
+            data, text, place, starts, ends, before, begins = _spans(batch.column("text"), min_chars)
+            line = ta.span_hashes(data, starts, ends).view(np.int64)
+            if kind == "place":
+                yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(text)), pa.array(place, pa.int32()), pa.array(line)], ["doc", "place", "line_id"])
+                continue
+            line, at = np.unique(line, return_index=True)
+            starts, ends = starts[at], ends[at]
+            if kind == "text":
+                texts = pa.array([data[a:b].tobytes().decode() for a, b in zip(starts, ends)], pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(line), texts], ["line_id", "line"])
+            else:
+                keys = _keys(data, starts, ends, before, begins, most)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(line.repeat(keys.shape[1]))], ["key", "node"])
+
+    columns = {"place": f"doc {documents.schema['doc'].dataType.simpleString()}, place int, line_id long", "text": "line_id long, line string", "key": "key long, node long"}
+    return documents.mapInArrow(scanned, columns[kind])
 
-    lines has line_id (long, a hash of the line) and line. Returns line_id and class_id for
-    every line that has a partner, directly or through others.
+
+def line_classes(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """Group the distinct lines of documents (doc, text) that are within max_edits edits of each other.
+
+    Returns line_id and class_id for every line that has a partner, directly or through others.
     """
-    known = lines.dropDuplicates(["line_id"])
-    members = known.select(F.explode(_keys(F.col("line"), F.char_length("line"), max_edits)).alias("key"), F.col("line_id").alias("node"))
+    members = sharing(_scan(documents, min_chars, max_edits, "key")).checkpoint()
+    wanted = members.select(F.col("node").alias("line_id")).distinct()
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)
+    texts = _scan(documents, min_chars, max_edits, "text").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]).checkpoint()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-        texts = lines.join(ends, "line_id", "left_semi").dropDuplicates(["line_id"])
         both = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a")
         both = both.join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
         return both.where(F.abs(F.char_length("x") - F.char_length("y")) <= max_edits).where(_within(max_edits)("x", "y")).select("a", "b")
 
-    return connected(links_within(members, confirmed)).select(F.col("node").alias("line_id"), F.col("component").alias("class_id"))
+    def oddness(nodes: DataFrame) -> DataFrame:
+        return nodes.withColumn("odd", F.xxhash64("node"))
+
+    return connected(links_within(members, confirmed, oddness)).select(F.col("node").alias("line_id"), F.col("component").alias("class_id"))
 
 
 def remove_common_lines(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_edits: int = 2, min_chars: int = 30, max_copies: int = 6,
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_edits: int = 1, min_chars: int = 30, max_copies: int = 6,
 ) -> DataFrame:
     """Thin out lines that stand in the corpus more than max_copies times.
 
@@ -135,9 +186,9 @@ def remove_common_lines(
     without an id are left as they are. Rows with equal ids count as one document that is
     delivered more than once: the same lines go from each.
     """
-    split = documents.select(F.col(id_column).alias("doc"), F.posexplode(F.split(text_column, "\n", -1)).alias("place", "line"))
-    lines = split.where((F.char_length("line") >= min_chars) & F.col("doc").isNotNull()).withColumn("line_id", F.xxhash64("line"))
-    classes = line_classes(lines.select("line_id", "line"), max_edits)
+    texts = documents.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).where("doc IS NOT NULL")
+    lines = _scan(texts, min_chars, max_edits, "place")
+    classes = line_classes(texts, max_edits, min_chars)
     copies = lines.groupBy("line_id").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first"))
     copies = copies.join(classes, "line_id", "left").withColumn("class_id", F.coalesce("class_id", "line_id"))
     common = copies.groupBy("class_id").agg(F.sum("n").alias("total"), F.min("first").alias("stays")).where(F.col("total") > max_copies)

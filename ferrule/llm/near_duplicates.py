@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ferrule.llm import textarrays as ta
-from ferrule.llm.components import connected, links_within
+from ferrule.llm.components import connected, links_within, sharing
 
 WORDS = 5
 BANDS, ROWS = 24, 5
@@ -127,9 +127,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     groups of their own: component_id is null and kept is true. Other columns are
     ignored.
 
-    Equal sets are merged before any pair is formed. Then each band links its members
-    to one leader. Only where members of a band still belong to different groups are
-    they compared with each other, unless their sizes or registers rule a link out.
+    Equal sets are merged before any pair is formed. Then each band compares its members
+    with one leader; links_within says what happens to those that stay apart.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = texts.mapInArrow(_sketches, "id long, n long, set_a long, set_b long, registers binary, bands array<long>").checkpoint()
@@ -138,9 +137,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     equal = full.join(same, ["set_a", "set_b", "n"]).select("id", "leader")
 
     leaders = full.join(same.select(F.col("leader").alias("id"), "n", "set_a", "set_b"), ["id", "n", "set_a", "set_b"]).dropDuplicates(["id", "n", "set_a", "set_b"])
-    members = leaders.select(F.explode("bands").alias("key"), F.col("id").alias("node"))
-    shared = members.groupBy("key").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x < y").select("key")
-    members = members.join(shared, "key").checkpoint()
+    members = sharing(leaders.select(F.explode("bands").alias("key"), F.col("id").alias("node"))).checkpoint()
 
     sets = texts.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>")
     sets = sets.join(leaders.select("id", "registers", "n"), "id").where(F.size("shingles") == F.col("n")).dropDuplicates(["id"]).checkpoint()
@@ -156,7 +153,14 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         common = F.size(F.array_intersect("s_a", "s_b"))
         return both.where(common * 100 >= (F.size("s_a") + F.size("s_b") - common) * percent).select("a", "b")
 
-    links = links_within(members, linked).unionByName(equal.select(F.col("leader").alias("a"), F.col("id").alias("b")))
+    def oddness(nodes: DataFrame) -> DataFrame:
+        """Share of a set that no other set here has. Linked sets share nearly all, so a large one rules links out."""
+        own = sets.join(nodes.withColumnRenamed("node", "id"), "id").select("id", "n", F.explode("shingles").alias("shingle"))
+        alone = own.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("id").alias("node")).where("sets = 1").groupBy("node").agg(F.count("*").alias("alone"))
+        counted = sets.select(F.col("id").alias("node"), "n").join(nodes, "node").join(alone, "node", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
+        return counted.where(F.col("alone") * 100 <= F.col("n") * (100 - percent)).select("node", (F.col("alone") / F.col("n")).alias("odd"))
+
+    links = links_within(members, linked, oddness).unionByName(equal.select(F.col("leader").alias("a"), F.col("id").alias("b")))
     groups = connected(links)
     return (
         sketches.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from ferrule.llm import lines as m
 
 
@@ -32,16 +34,17 @@ def made_documents():
     return texts + [None, "", "\n\n", "short\nshort", texts[0], base[0] + "\n" + base[0]]
 
 
-def test_common_lines_match_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("edits", [1, 2])
+def test_common_lines_match_a_comparison_of_all_pairs(spark, edits):
     texts = made_documents()
     table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, texts[0], "x")], "doc_id long, text string, line string")
-    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in m.remove_common_lines(table, min_chars=20, max_copies=4).collect()}
+    got = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in m.remove_common_lines(table, max_edits=edits, min_chars=20, max_copies=4).collect()}
     assert got.pop(None)[0] == texts[0]
     known = sorted({x for t in texts if t for x in t.split("\n") if len(x) >= 20})
     group = {x: x for x in known}
     for i, x in enumerate(known):
         for y in known[:i]:
-            if group[x] != group[y] and m._plain_distance(x, y, 2) <= 2:
+            if group[x] != group[y] and m._plain_distance(x, y, edits) <= edits:
                 old, new = group[x], group[y]
                 group = {k: new if g == old else g for k, g in group.items()}
     count = Counter(group[x] for t in texts if t for x in t.split("\n") if x in group)
