@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def _star(links: DataFrame) -> DataFrame:
@@ -44,25 +44,31 @@ def sharing(members: DataFrame) -> DataFrame:
     return members.join(shared, "key").select("key", "node").distinct()
 
 
-def links_within(members: DataFrame, confirmed: Callable[[DataFrame], DataFrame], oddness: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def links_within(
+    members: DataFrame, confirmed: Callable[[DataFrame], DataFrame], traits: Callable[[DataFrame], DataFrame], possible: Callable[[Column, Column], Column],
+) -> DataFrame:
     """Confirmed links that join the same nodes into groups as all confirmed links would.
 
     members has columns key and node (long): two nodes may be linked only if they share
     a key. confirmed takes distinct pairs (a < b) and returns those that are linked.
 
     First each key's nodes are compared with its smallest node alone. The nodes that then
-    still share a key with another group go to oddness, which returns node and odd for those
-    that can be linked with any other node among them; the smaller odd is, the likelier.
-    They are compared with their key's least odd node, and only what is apart even then is
-    compared pair by pair. So a key with thousands of like nodes never forms all their pairs.
+    still share a key with another group go to traits, which returns node, odd and trait for
+    those that can be linked with any other node among them; the smaller odd is, the likelier.
+    They are compared with their key's least odd node. Of what is apart even then, only pairs
+    whose traits are possible together are compared. So a key with thousands of like nodes
+    never forms all their pairs.
     """
     led = confirmed(_led(members.withColumn("odd", F.lit(0)))).checkpoint()
     still = _apart(members, led)
-    still = still.join(oddness(still.select("node").distinct()), "node").select("key", "node", "odd").checkpoint()
+    known = traits(still.select("node").distinct()).checkpoint()
+    still = still.join(known, "node").select("key", "node", "odd").checkpoint()
     led = led.unionByName(confirmed(_led(still))).checkpoint()
-    placed = _apart(still, led).checkpoint()
-    others = placed.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    crossing = placed.join(others, "key").where((F.col("node") < F.col("b")) & (F.col("component") != F.col("other")))
+    placed = _apart(still, led).join(known.select("node", "trait"), "node").checkpoint()
+    others = placed.select("key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("trait").alias("other_trait"))
+    crossing = placed.join(others, "key").where(
+        (F.col("node") < F.col("b")) & (F.col("component") != F.col("other")) & possible(F.col("trait"), F.col("other_trait"))
+    )
     return led.unionByName(confirmed(crossing.select(F.col("node").alias("a"), "b").distinct()))
 
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ferrule.llm import textarrays as ta
 from ferrule.llm.components import connected, links_within, sharing
@@ -101,6 +101,14 @@ def _spans(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, ...]:
     return data, text[long], place[long], starts[long], ends[long], before, np.append(np.flatnonzero(begins), len(data))
 
 
+def _letters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64 bits for each line that say which characters it holds an odd number of times. An
+    edit changes at most two of them. Characters count by their first byte, modulo 64."""
+    bits = np.where((data & 0xC0) != 0x80, np.uint64(1) << (data & 63).astype(np.uint64), np.uint64(0))
+    so_far = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(bits)))
+    return (so_far[ends] ^ so_far[starts]).view(np.int64)
+
+
 def _keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray, begins: np.ndarray, most: int) -> np.ndarray:
     """Hashes of each line's own segments and of the places where a shorter line's may lie."""
     parts, first, size = most + 1, before[starts], before[ends] - before[starts]
@@ -140,12 +148,12 @@ def _scan(documents: DataFrame, min_chars: int, most: int, kind: str) -> DataFra
             starts, ends = starts[at], ends[at]
             if kind == "text":
                 texts = pa.array([data[a:b].tobytes().decode() for a, b in zip(starts, ends)], pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array(line), texts], ["line_id", "line"])
+                yield pa.RecordBatch.from_arrays([pa.array(line), pa.array(_letters(data, starts, ends)), texts], ["line_id", "letters", "line"])
             else:
                 keys = _keys(data, starts, ends, before, begins, most)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(line.repeat(keys.shape[1]))], ["key", "node"])
 
-    columns = {"place": f"doc {documents.schema['doc'].dataType.simpleString()}, place int, line_id long", "text": "line_id long, line string", "key": "key long, node long"}
+    columns = {"place": f"doc {documents.schema['doc'].dataType.simpleString()}, place int, line_id long", "text": "line_id long, letters long, line string", "key": "key long, node long"}
     return documents.mapInArrow(scanned, columns[kind])
 
 
@@ -165,10 +173,13 @@ def line_classes(documents: DataFrame, max_edits: int, min_chars: int) -> DataFr
         both = both.join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
         return both.where(F.abs(F.char_length("x") - F.char_length("y")) <= max_edits).where(_within(max_edits)("x", "y")).select("a", "b")
 
-    def oddness(nodes: DataFrame) -> DataFrame:
-        return nodes.withColumn("odd", F.xxhash64("node"))
+    def traits(nodes: DataFrame) -> DataFrame:
+        return texts.join(nodes.withColumnRenamed("node", "line_id"), "line_id").select(F.col("line_id").alias("node"), F.xxhash64("line_id").alias("odd"), F.col("letters").alias("trait"))
+
+    def possible(x: Column, y: Column) -> Column:
+        return F.bit_count(x.bitwiseXOR(y)) <= 2 * max_edits
 
-    return connected(links_within(members, confirmed, oddness)).select(F.col("node").alias("line_id"), F.col("component").alias("class_id"))
+    return connected(links_within(members, confirmed, traits, possible)).select(F.col("node").alias("line_id"), F.col("component").alias("class_id"))
 
 
 def remove_common_lines(

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ferrule.llm import textarrays as ta
 from ferrule.llm.components import connected, links_within, sharing
@@ -153,14 +153,19 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         common = F.size(F.array_intersect("s_a", "s_b"))
         return both.where(common * 100 >= (F.size("s_a") + F.size("s_b") - common) * percent).select("a", "b")
 
-    def oddness(nodes: DataFrame) -> DataFrame:
-        """Share of a set that no other set here has. Linked sets share nearly all, so a large one rules links out."""
-        own = sets.join(nodes.withColumnRenamed("node", "id"), "id").select("id", "n", F.explode("shingles").alias("shingle"))
+    def traits(nodes: DataFrame) -> DataFrame:
+        """Size of a set and what it can share with others: its shingles that another set here has."""
+        own = sets.join(nodes.withColumnRenamed("node", "id"), "id").select("id", F.explode("shingles").alias("shingle"))
         alone = own.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("id").alias("node")).where("sets = 1").groupBy("node").agg(F.count("*").alias("alone"))
         counted = sets.select(F.col("id").alias("node"), "n").join(nodes, "node").join(alone, "node", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
-        return counted.where(F.col("alone") * 100 <= F.col("n") * (100 - percent)).select("node", (F.col("alone") / F.col("n")).alias("odd"))
+        counted = counted.where(F.col("alone") * 100 <= F.col("n") * (100 - percent))
+        return counted.select("node", (F.col("alone") / F.col("n")).alias("odd"), F.struct("n", (F.col("n") - F.col("alone")).alias("shared")).alias("trait"))
 
-    links = links_within(members, linked, oddness).unionByName(equal.select(F.col("leader").alias("a"), F.col("id").alias("b")))
+    def possible(x: Column, y: Column) -> Column:
+        common = F.least(x["shared"], y["shared"])
+        return common * 100 >= (x["n"] + y["n"] - common) * percent
+
+    links = links_within(members, linked, traits, possible).unionByName(equal.select(F.col("leader").alias("a"), F.col("id").alias("b")))
     groups = connected(links)
     return (
         sketches.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
