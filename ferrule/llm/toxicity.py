@@ -12,13 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ferrule.llm import textarrays as ta
 
 FEATURES = 1 << 18
 #: Labelled documents taken for fitting, at most: clean and toxic ones.
-SAMPLE = (5000, 3000)
+SAMPLE = (4000, 2500)
 THRESHOLD = 0.3
 
 
@@ -52,26 +53,28 @@ def _sums(values: np.ndarray, index: np.ndarray) -> np.ndarray:
 
 
 def _sentence_scores(weights: np.ndarray, bias: float, features: np.ndarray, first: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(_sums(weights[features], first) + bias, -30, 30)))
+    total = np.add.reduceat(weights[features], first[:-1]) if len(features) else np.zeros(0)
+    return 1 / (1 + np.exp(-np.clip(total.astype(float) + bias, -30, 30)))
 
 
 def _noisy_or(scores: np.ndarray, sentence_of: np.ndarray) -> np.ndarray:
     return -np.expm1(_sums(np.log1p(-np.minimum(scores, 1 - 1e-12)), sentence_of))
 
 
-def fit(texts: list[str], toxic: np.ndarray, rounds: int = 150, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit(features: np.ndarray, first: np.ndarray, sentence_of: np.ndarray, toxic: np.ndarray, rounds: int = 150, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
     """Word weights and bias that maximise the likelihood of the documents' labels.
 
-    Gradient steps with momentum scaling (Adam) on all documents; the absolute
-    penalty sets the weight of words without clear evidence to zero. Without texts of
-    both kinds the weights are zero and every sentence gets the same small score.
+    The words are given as _sentences returns them. Gradient steps with momentum scaling
+    (Adam) on all documents; the absolute penalty sets the weight of words without clear
+    evidence to zero. Without texts of both kinds the weights are zero and every sentence
+    gets the same small score.
     """
     weights, bias = np.zeros(FEATURES), -6.0
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
         return weights, bias
-    features, first, sentence_of, _, _ = _sentences(pa.array(texts, pa.string()))
-    used, own = np.unique(features, return_inverse=True)
+    used = np.unique(features)
+    own = np.searchsorted(used, features).astype(np.int32)
     weight = np.zeros(len(used) + 1)
     weight[-1] = bias
     mean, square = np.zeros_like(weight), np.zeros_like(weight)
@@ -103,12 +106,23 @@ def train(documents: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAM
     is the same in every run: ids are ordered by their hash. It bounds what the
     Spark driver holds, whatever the corpus' size.
     """
-    usable = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic").distinct()
+    usable = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id"))).select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).distinct()
     part = lambda kind: usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample[kind])
     chosen = part(0).unionByName(part(1))
-    rows = documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-    rows = rows.orderBy("doc_id", "toxic", "text").select("text", "toxic").toArrow()
-    return fit(rows["text"].to_pylist(), rows["toxic"].to_numpy())
+    rows = documents.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ta.slices(batches, "text"):
+            features, first, sentence_of, _, _ = _sentences(batch.column("text"))
+            words = pa.ListArray.from_arrays(pa.array(first[sentence_of], pa.int32()), pa.array(features, pa.int32()))
+            lengths = pa.ListArray.from_arrays(pa.array(sentence_of, pa.int32()), pa.array(np.diff(first), pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), words, lengths], ["doc_id", "toxic", "words", "lengths"])
+
+    read_rows = rows.mapInArrow(read, "doc_id long, toxic int, words array<int>, lengths array<int>").orderBy("doc_id", "toxic", "words").toArrow()
+    words, lengths = (read_rows[x].combine_chunks() for x in ("words", "lengths"))
+    index = lambda sizes: np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    sentences = pa.compute.list_value_length(lengths).to_numpy()
+    return fit(words.flatten().to_numpy(), index(lengths.flatten().to_numpy()), index(sentences), read_rows["toxic"].to_numpy())
 
 
 def score(documents: DataFrame, model: tuple[np.ndarray, float], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
