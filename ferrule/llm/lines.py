@@ -197,7 +197,7 @@ def remove_common_lines(
     without an id are left as they are. Rows with equal ids count as one document that is
     delivered more than once: the same lines go from each.
     """
-    texts = documents.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).where("doc IS NOT NULL")
+    texts = ta.text_rows(documents).select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).where("doc IS NOT NULL")
     lines = _scan(texts, min_chars, max_edits, "place")
     classes = line_classes(texts, max_edits, min_chars)
     copies = lines.groupBy("line_id").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first"))

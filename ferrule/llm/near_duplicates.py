@@ -130,7 +130,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     Equal sets are merged before any pair is formed. Then each band compares its members
     with one leader; links_within says what happens to those that stay apart.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = ta.text_rows(documents).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = texts.mapInArrow(_sketches, "id long, n long, set_a long, set_b long, registers binary, bands array<long>").checkpoint()
     full = sketches.where("n > 0 AND id IS NOT NULL")
     same = full.groupBy("set_a", "set_b", "n").agg(F.min("id").alias("leader"))

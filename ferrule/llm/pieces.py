@@ -171,7 +171,7 @@ def encode(documents: DataFrame, model: bytes, text_column: str = "text", output
             kept = [n for n in batch.schema.names if n != output]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), tokens], [*kept, output])
 
-    return documents.mapInArrow(encoded, _with(documents, output, T.ArrayType(T.IntegerType())))
+    return ta.text_rows(documents).mapInArrow(encoded, _with(documents, output, T.ArrayType(T.IntegerType())))
 
 
 def decode(encoded: DataFrame, model: bytes, tokens_column: str = "tokens", output: str = "decoded") -> DataFrame:

@@ -199,7 +199,7 @@ def without_repeats(
     finish gets a block's rows (id, text), whether each symbol is covered by a
     repeated window, and the index of each text's first symbol.
     """
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    texts = ta.text_rows(documents).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, size // BLOCK_BYTES)
     search = Search(read, length, half, max(0, (size // BUCKET_SYMBOLS).bit_length()))

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -45,6 +46,18 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def text_rows(table: DataFrame) -> DataFrame:
+    """The same table; from now on its session hands Python workers 500 rows at a time at most.
+
+    Spark's default of 10,000 rows suits numbers. With long texts such batches take hundreds
+    of megabytes in the executor and again in the worker.
+    """
+    conf, name = table.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= 500:
+        conf.set(name, "500")
+    return table
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds about most_bytes of text, and one row at least."""
     for batch in batches:

@@ -109,7 +109,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAM
     usable = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id"))).select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).distinct()
     part = lambda kind: usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample[kind])
     chosen = part(0).unionByName(part(1))
-    rows = documents.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+    rows = ta.text_rows(documents).select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches, "text"):
@@ -146,7 +146,7 @@ def score(documents: DataFrame, model: tuple[np.ndarray, float], id_column: str
             total = np.clip(_noisy_or(each, sentence_of), 0, 1)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total), offending.cast(spans)], ["doc_id", "score", "offending"])
 
-    rows = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    rows = ta.text_rows(documents).select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(scored, "doc_id long, score double, offending array<struct<begin: long, end: long, score: double>>")
 
 
@@ -159,7 +159,7 @@ def keep_clean(documents: DataFrame, model: tuple[np.ndarray, float], text_colum
             features, first, sentence_of, _, _ = _sentences(batch.column(text_column))
             yield batch.filter(pa.array(_noisy_or(_sentence_scores(*shared.value, features, first), sentence_of) < THRESHOLD))
 
-    return documents.mapInArrow(kept, documents.schema)
+    return ta.text_rows(documents).mapInArrow(kept, documents.schema)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
