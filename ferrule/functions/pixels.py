@@ -76,12 +76,26 @@ def _pool(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series, k: int, g
     return pd.Series(out)
 
 
-def pooled_grey(pixels: Column, height: Column, width: Column, channels: Column, k: int) -> Column:
-    """Grey image (mean over channels) average-pooled over k x k cells, in [0, 1]."""
+def _shares(size: int, cells: int) -> np.ndarray:
+    """cells x size weights that average a line of pixels over equal stretches."""
+    edges = np.linspace(0, size, cells + 1)
+    at = np.arange(size)
+    overlap = np.minimum(edges[1:, None], at + 1) - np.maximum(edges[:-1, None], at)
+    return np.clip(overlap, 0, None) * cells / size
+
+
+def grey_grid(pixels: Column, height: Column, width: Column, channels: Column, cells: int) -> Column:
+    """Grey image of any size averaged over a grid of cells x cells equal areas, in [0, 1]."""
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def pool(p: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.Series:
-        return _pool(p, h, w, c, k, True, 1.0 / 255.0, 0.0)
+        out = [None] * len(p)
+        for idx, arr in _stack(p, h, w, c):
+            grey = arr.astype(np.float64).mean(axis=3) / 255.0
+            grid = _shares(grey.shape[1], cells) @ grey @ _shares(grey.shape[2], cells).T
+            for j, i in enumerate(idx):
+                out[i] = grid[j].ravel()
+        return pd.Series(out)
 
     return pool(pixels, height, width, channels)
 

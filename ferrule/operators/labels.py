@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass
@@ -25,10 +26,7 @@ def attach_labels(samples: DataFrame, labels: DataFrame, key: str) -> DataFrame:
 
 def match_report(samples: DataFrame, labels: DataFrame, key: str) -> MatchReport:
     """Counts of matched keys, samples without a label and labels without a sample."""
-    s = samples.select(key)
-    lab = labels.select(key)
-    return MatchReport(
-        matched=s.join(lab, key, "left_semi").count(),
-        unlabelled=s.join(lab, key, "left_anti").count(),
-        orphan_labels=lab.join(s, key, "left_anti").count(),
-    )
+    s = samples.select(key, F.lit(1).alias("_sample"))
+    both = s.join(labels.select(key, F.lit(1).alias("_label")).distinct(), key, "full")
+    n = both.agg(F.count(F.col("_sample") + F.col("_label")), F.count("_sample"), F.count("_label")).first()
+    return MatchReport(matched=n[0], unlabelled=n[1] - n[0], orphan_labels=n[2] - n[0])

@@ -47,7 +47,7 @@ def quarantined_sheet_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _latest_per_key(tagged: DataFrame, cluster_by_day: bool) -> DataFrame:
+def _latest_per_key(tagged: DataFrame, cluster_by_day: bool, keep_raw: bool) -> DataFrame:
     """Keep the greatest ``loaded_at`` per (station_id, day, canon); on a tie the raw
     feature name that sorts first by code points. Exact copies collapse."""
     known = tagged.where(F.col("canon").isNotNull() & F.col("day").isNotNull())
@@ -56,7 +56,8 @@ def _latest_per_key(tagged: DataFrame, cluster_by_day: bool) -> DataFrame:
         # grouping reuse this partitioning instead of shuffling again.
         known = known.repartition("station_id", "day")
     rank = F.struct(
-        (F.lit(0) - F.unix_micros(F.col("loaded_at").cast("timestamp"))).alias("neg_loaded"),
+        # time left to a far day: needs no time zone, so a clock change can't reorder deliveries
+        (F.expr("TIMESTAMP_NTZ '9999-01-01 00:00:00'") - F.col("loaded_at").cast("timestamp_ntz")).alias("age"),
         F.col("feature").alias("raw_feature"),
         *[F.col(c) for c in HOUR_COLS],
         F.col("loaded_at"),
@@ -68,10 +69,11 @@ def _latest_per_key(tagged: DataFrame, cluster_by_day: bool) -> DataFrame:
         F.col("canon").alias("feature"),
         *[F.col(f"best.{c}").alias(c) for c in HOUR_COLS],
         F.col("best.loaded_at").alias("loaded_at"),
+        *([F.col("best.raw_feature").alias("raw_feature")] if keep_raw else []),
     )
 
 
-def current_sheets(raw: DataFrame, cluster_by_day: bool = False) -> DataFrame:
+def current_sheets(raw: DataFrame, cluster_by_day: bool = False, keep_raw: bool = False) -> DataFrame:
     """The current sheet table: one row per (station_id, day, feature).
 
     The latest loaded version of a key wins; exact re-deliveries change nothing,
@@ -79,20 +81,21 @@ def current_sheets(raw: DataFrame, cluster_by_day: bool = False) -> DataFrame:
     Cells stay raw text. Unknown feature names are left out (see
     :func:`quarantined_sheet_rows`).
     """
-    return _latest_per_key(tag_sheet_rows(raw), cluster_by_day)
+    return _latest_per_key(tag_sheet_rows(raw), cluster_by_day, keep_raw)
 
 
 def merge_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge incoming raw rows into an existing current table (same result as
-    computing :func:`current_sheets` over all rows ever seen)."""
+    computing :func:`current_sheets` over all rows ever seen). The table holds each
+    row's feature name as delivered in ``raw_feature``, which settles ties."""
     as_raw = current.select(
         "station_id",
         F.date_format("day", "yyyy/MM/dd").alias("obs_date"),
-        "feature",
+        F.col("raw_feature").alias("feature"),
         *HOUR_COLS,
         "loaded_at",
     )
-    return current_sheets(as_raw.unionByName(incoming.select(*as_raw.columns)))
+    return current_sheets(as_raw.unionByName(incoming.select(*as_raw.columns)), keep_raw=True)
 
 
 def hourly_readings(current: DataFrame) -> DataFrame:

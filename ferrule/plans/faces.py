@@ -11,6 +11,8 @@ images in Arrow batches.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
@@ -21,20 +23,21 @@ from pyspark.sql import types as T
 
 from ferrule.config import job_dir, path_exists
 from ferrule.functions.numeric import argmax, one_hot
-from ferrule.functions.pixels import channels_first, pooled_grey, to_rgb
+from ferrule.functions.pixels import channels_first, grey_grid, to_rgb
 from ferrule.models import passes as MP
 from ferrule.operators.labels import match_report
 from ferrule.operators.ordering import seeded_head_split
 from ferrule.sources.sinks import read_predictions_csv, write_predictions_csv
 from ferrule.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 N_CLASSES = 7
 TRAIN_SIZE = 28_500
 PASSES = 20
 KEEP_ACCURACY = 0.9
-FACE_SIZE = 48
-POOL = 2
-N_LATENT = (FACE_SIZE // POOL) ** 2
+GRID = 24
+N_LATENT = GRID**2
 
 
 def invalid_reason(df: DataFrame):
@@ -60,8 +63,14 @@ def ingest(images: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
+def valid_faces(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest(read_table(spark, data_dir, "face_images"))[0]
+
+
 def face_image_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid, _ = ingest(read_table(spark, data_dir, "face_images"))
+    """Valid RGB images; the other records are written to the job's quarantine folder."""
+    valid, bad = ingest(read_table(spark, data_dir, "face_images"))
+    bad.write.mode("overwrite").parquet(f"{job_dir(spark, 'faces', data_dir)}/quarantine")
     return valid
 
 
@@ -79,31 +88,27 @@ def tensors(valid: DataFrame) -> DataFrame:
 
 
 def face_tensor_prep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tensors(face_image_ingest(spark, data_dir))
+    return tensors(valid_faces(spark, data_dir))
 
 
 def latent(valid: DataFrame) -> DataFrame:
-    """Fixed features: grey image, 2 x 2 average pooled, in [0, 1]. Only
-    48 x 48 images are encoded."""
-    sized = valid.where((F.col("height") == FACE_SIZE) & (F.col("width") == FACE_SIZE))
-    return sized.select(
-        "image_id", pooled_grey(F.col("rgb"), F.col("height"), F.col("width"), F.lit(3), POOL).alias("features")
-    )
+    """Fixed features: the grey image of any size, averaged over a 24 x 24 grid, in [0, 1]."""
+    return valid.select("image_id", grey_grid(F.col("rgb"), F.col("height"), F.col("width"), F.lit(3), GRID).alias("features"))
 
 
 def face_latent_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latent(face_image_ingest(spark, data_dir))
+    return latent(valid_faces(spark, data_dir))
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = face_image_ingest(spark, data_dir).where(F.col("split") == "train")
+    train = valid_faces(spark, data_dir).where(F.col("split") == "train")
     return train.join(read_table(spark, data_dir, "face_labels"), "image_id")
 
 
 def face_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = face_image_ingest(spark, data_dir).where(F.col("split") == "train").select("image_id")
+    train = valid_faces(spark, data_dir).where(F.col("split") == "train").select("image_id")
     labels = read_table(spark, data_dir, "face_labels")
-    match_report(train, labels, "image_id")
+    _log.info("face labels: %s", match_report(train, labels, "image_id").as_dict())
     return _labelled(spark, data_dir).select("image_id", "path", "label")
 
 
@@ -194,7 +199,7 @@ def face_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train (or resume), then label every valid test image from the saved last
     pass and write ``id,label`` CSV."""
     model = _final_model(spark, data_dir)
-    test = latent(face_image_ingest(spark, data_dir).where(F.col("split") == "test"))
+    test = latent(valid_faces(spark, data_dir).where(F.col("split") == "test"))
     scored = MP.scores(model, _features(spark, data_dir, test))
     out = scored.select("image_id", argmax(F.col("scores")).alias("label"))
     write_predictions_csv(
@@ -264,7 +269,7 @@ def classify_faces_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     inv = np.where(std > 0, 1.0 / np.where(std > 0, std, 1.0), 0.0)
     w = head["w"] * inv[:, None]
     b = head["b"] - (mean * inv) @ head["w"]
-    feats = latent(face_image_ingest(spark, data_dir))
+    feats = latent(valid_faces(spark, data_dir))
     return classify_with_network(feats, {"w": w, "b": b}, N_LATENT)
 
 

@@ -34,8 +34,8 @@ CURRENT_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType()) for c in S.HOUR_COLS]
     + [T.StructField("loaded_at", T.TimestampNTZType())]
 )
-# The stored table adds its partition column: the first day of the row's month.
-TABLE_SCHEMA = T.StructType(CURRENT_SCHEMA.fields + [T.StructField("month", T.DateType())])
+# The stored table adds the feature name as delivered, and its partition column: the first day of the row's month.
+TABLE_SCHEMA = T.StructType(CURRENT_SCHEMA.fields + [T.StructField("raw_feature", T.StringType()), T.StructField("month", T.DateType())])
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +66,12 @@ def upsert_current_sheets(spark: SparkSession, incoming: DataFrame, table_path:
             .select(month.alias("month")).distinct()
         )
         existing = spark.read.schema(TABLE_SCHEMA).parquet(table_path).join(touched, "month", "left_semi")
-        merged = S.merge_current(existing.select(*CURRENT_SCHEMA.fieldNames()), incoming)
+        merged = S.merge_current(existing, incoming)
     else:
-        merged = S.current_sheets(incoming)
+        merged = S.current_sheets(incoming, keep_raw=True)
     # cut lineage: the table being rewritten is also an input of the merge
     merged = (
-        merged.select(*CURRENT_SCHEMA.fieldNames(), month.alias("month"))
+        merged.select(*CURRENT_SCHEMA.fieldNames(), "raw_feature", month.alias("month"))
         .repartitionByRange("month", "station_id", "day")
         .checkpoint(eager=True)
     )
@@ -91,8 +91,10 @@ def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
 def sheet_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every delivery of ``air_readings`` into the keyed current table and
     return the table."""
-    table = f"{job_dir(spark, 'sheet_current', data_dir)}/current"
-    upsert_current_sheets(spark, read_table(spark, data_dir, "air_readings"), table)
+    base = job_dir(spark, "sheet_current", data_dir)
+    table = f"{base}/current"
+    bad = upsert_current_sheets(spark, read_table(spark, data_dir, "air_readings"), table)
+    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
     return read_current_table(spark, table)
 
 

@@ -113,11 +113,13 @@ def _artifact_dir(spark: SparkSession, data_dir: str) -> str:
     return f"{job_dir(spark, 'text', data_dir)}/artifacts"
 
 
+ROWS_PER_TASK = 2_500  # comments of one word vector task
+
+
 def fit_word_vectors(tokens: DataFrame, seed: int = 0) -> Word2VecModel:
-    spark = tokens.sparkSession
     w2v = Word2Vec(
         vectorSize=EMBED_DIM, windowSize=WINDOW, minCount=MIN_COUNT, maxIter=W2V_PASSES, seed=seed,
-        inputCol="tokens", outputCol="w2v", numPartitions=max(1, min(8, spark.sparkContext.defaultParallelism)),
+        inputCol="tokens", outputCol="w2v", numPartitions=1 + tokens.count() // ROWS_PER_TASK,
     )
     return w2v.fit(tokens)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferrule.config import path_exists
+from ferrule.config import is_folder, path_exists
 
 EPOCH = "batch_id"
 
@@ -24,10 +24,16 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
     return reader.parquet(folder)
 
 
+def table_source(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> tuple[str, T.StructType, str | None]:
+    """Folder, schema and file pattern under which a table's files are found."""
+    table = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return (table, schema, None) if is_folder(spark, table) else (data_dir, schema, f"{name}.parquet")
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType,
                  max_files: int | None = None) -> DataFrame:
-    """Stream one table of a data folder laid out as ``<name>.parquet`` files."""
-    return read_stream(spark, data_dir, schema, f"{name}.parquet", max_files)
+    """Stream one table of a data folder: ``<name>.parquet`` is a file or a folder of part files."""
+    return read_stream(spark, *table_source(spark, data_dir, name, schema), max_files)
 
 
 def write_epoch(df: DataFrame, path: str, epoch: int) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ferrule.config import job_dir
 from ferrule.plans.forecast import read_current_table, upsert_current_sheets
 from ferrule.sources.tables import SCHEMAS
-from ferrule.streaming.common import read_stream, run_stream, write_epoch
+from ferrule.streaming.common import read_stream, run_stream, table_source, write_epoch
 
 
 def start_sheet_upsert(spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str,
@@ -26,6 +26,6 @@ def start_sheet_upsert(spark: SparkSession, source: str, table: str, quarantine:
 
 def sheet_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, "sheet_stream", data_dir)
-    start_sheet_upsert(spark, data_dir, f"{base}/current", f"{base}/quarantine", f"{base}/progress",
-                       glob="air_readings.parquet")
+    folder, _, glob = table_source(spark, data_dir, "air_readings", SCHEMAS["air_readings"])
+    start_sheet_upsert(spark, folder, f"{base}/current", f"{base}/quarantine", f"{base}/progress", glob=glob)
     return read_current_table(spark, f"{base}/current")

@@ -50,3 +50,14 @@ def test_tile_tensors_are_in_signed_range(spark):
     assert list(r["shape"]) == [3, 32, 32]
     np.testing.assert_allclose(np.asarray(r["values"]), (tile.transpose(2, 0, 1) / 127.5 - 1.0).reshape(-1),
                                rtol=1e-6, atol=1e-6)
+
+
+def test_faces_of_any_size_get_features(spark):
+    """Made-up grey images: 48 x 48 and 50 x 30."""
+    from ferrule.plans.faces import ingest, latent
+
+    rows = [(i, "p", "train", h, w, 1, bytearray([100]) * (h * w)) for i, (h, w) in enumerate([(48, 48), (50, 30)])]
+    table = spark.createDataFrame(rows, "image_id long, path string, split string, height int, width int, channels int, pixels binary")
+    got = latent(ingest(table)[0]).collect()
+    assert sorted(r.image_id for r in got) == [0, 1]
+    assert all(len(r.features) == 576 and abs(v - 100 / 255) < 1e-9 for r in got for v in r.features)

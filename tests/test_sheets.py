@@ -62,3 +62,25 @@ def test_block_vectors_fold_dirty_blocks(spark):
     rest = [v for i, v in enumerate(feats1) if not 9 * co <= i < 9 * co + 9]
     assert rest == pytest.approx([value(f, k) for f in range(18) if f != co for k in range(9)])
     assert (got["id_1"]["missing_features"], got["id_1"]["null_cells"]) == (1, 9)
+
+
+def test_equal_load_times_and_clock_changes(spark, tmp_path):
+    """Made-up deliveries of one cell: the same table in any batching, order and session time zone."""
+    from datetime import datetime
+
+    from ferrule.plans import forecast
+    from ferrule.sources.tables import SCHEMAS
+
+    def row(feature, value, hour, minute):
+        return (1, "2023/03/12", feature, *[value] * 24, datetime(2023, 3, 12, hour, minute))
+
+    rows = [row("pm2.5", "1", 3, 30), row("PM2.5 ", "2", 3, 30), row("PM2.5", "3", 2, 45)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for k, batches in enumerate(([rows], [rows[:1], rows[1:]], [rows[1:], rows[:1]], [rows[2:], rows[:2]])):
+            for batch in batches:
+                forecast.upsert_current_sheets(spark, spark.createDataFrame(batch, SCHEMAS["air_readings"]), f"{tmp_path}/{k}")
+            assert [r.h0 for r in forecast.read_current_table(spark, f"{tmp_path}/{k}").collect()] == ["2"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
