@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ferrule.llm import textarrays as ta
-from ferrule.llm.components import connected, links_within, sharing
+from ferrule.llm.links import links_within, sharing
+from ferrule.operators.components import connected
 
 #: Hashes of lines that may have partners are sent to every executor up to this number; more are joined by a shuffle.
 BROADCAST_LINES = 1_000_000

@@ -1,4 +1,4 @@
-"""Connected components of a graph held as a table of links."""
+"""Links between rows that share keys, without forming all pairs of a common key."""
 
 from __future__ import annotations
 
@@ -6,36 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-
-def _star(links: DataFrame) -> DataFrame:
-    """Hang every node's larger neighbours, then its smaller ones, on the least of them."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-    large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-    least = large.groupBy("a").agg(F.min("b").alias("m"))
-    small = large.join(least, "a")
-    return small.select("a", F.col("m").alias("b")).unionByName(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct()
-
-
-def connected(links: DataFrame) -> DataFrame:
-    """node, component (the smallest node it can reach) for every node with a link.
-
-    links has long columns a and b; null ends and links of a node to itself count for
-    nothing. Each step is a join and a grouping, written to the checkpoint folder;
-    the number of steps grows with the logarithm of the longest chain.
-    """
-    mark = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
-    before = links.agg(F.count("*"), mark).first()
-    while before[0]:
-        links = _star(links).checkpoint()
-        now = links.agg(F.count("*"), mark).first()
-        if now == before:
-            break
-        before = now
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        links.select(F.col("b").alias("node"), F.col("b").alias("component"))
-    ).distinct()
+from ferrule.operators.components import connected
 
 
 def sharing(members: DataFrame) -> DataFrame:

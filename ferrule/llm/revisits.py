@@ -51,10 +51,10 @@ def resolve_revisits(captures: DataFrame, slot_seconds: int = 86_400) -> DataFra
     columns are ignored. An address with a great many captures is split into time slots: a
     capture looks for a source in its own slot first, then in the last earlier slot that has one.
     """
-    rows = captures.dropDuplicates(["record_id"]).select(
+    rows = captures.select(
         "record_id", "status", "fetched_at", canonical_url(F.col("url")).alias("canonical_url"), F.unix_micros("fetched_at").alias("at"),
         F.col("body").isNotNull().alias("whole"),
-    ).withColumn("slot", F.floor(F.col("at") / (slot_seconds * 1_000_000)))
+    ).dropDuplicates(["record_id"]).withColumn("slot", F.floor(F.col("at") / (slot_seconds * 1_000_000)))
     source = F.when((F.col("status") == 200) & F.col("whole"), F.struct("at", "record_id"))
     earlier = Window.partitionBy("canonical_url", "slot").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     marked = rows.where("status IN (200, 304) AND canonical_url IS NOT NULL AND at IS NOT NULL").withColumn("near", F.max(source).over(earlier)).where("status = 304")
@@ -65,9 +65,9 @@ def resolve_revisits(captures: DataFrame, slot_seconds: int = 86_400) -> DataFra
     placed = marked.join(slots, ["canonical_url", "slot"], "left").select("record_id", F.coalesce("near", "far")["record_id"].alias("source_id"))
 
     revisits = rows.where("status = 304").select("record_id", "canonical_url", "fetched_at").join(placed, "record_id", "left")
-    stored = captures.dropDuplicates(["record_id"])
-    revisits = revisits.join(stored.where("status = 304").select("record_id", _lower_keys(F.col("headers")).alias("new")), "record_id", "left")
-    full = stored.where("status = 200").select(F.col("record_id").alias("source_id"), _lower_keys(F.col("headers")).alias("old"), F.col("body").alias("stored"))
+    asked = captures.where("status = 304").select("record_id", _lower_keys(F.col("headers")).alias("new")).dropDuplicates(["record_id"])
+    revisits = revisits.join(asked, "record_id", "left")
+    full = captures.where("status = 200 AND body IS NOT NULL").select(F.col("record_id").alias("source_id"), _lower_keys(F.col("headers")).alias("old"), F.col("body").alias("stored")).dropDuplicates(["source_id"])
     both = revisits.join(full, "source_id", "left")
 
     tag = lambda side: F.regexp_replace(F.col(side)["etag"], "^W/", "")
