@@ -169,7 +169,7 @@ def line_classes(documents: DataFrame, max_edits: int, min_chars: int) -> DataFr
         wanted = F.broadcast(wanted)
     texts = _scan(documents, min_chars, max_edits, "text").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"]).checkpoint()
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def confirmed(pairs: DataFrame, quick: bool) -> DataFrame:
         both = pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a")
         both = both.join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
         return both.where(F.abs(F.char_length("x") - F.char_length("y")) <= max_edits).where(_within(max_edits)("x", "y")).select("a", "b")

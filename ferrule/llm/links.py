@@ -16,12 +16,13 @@ def sharing(members: DataFrame) -> DataFrame:
 
 
 def links_within(
-    members: DataFrame, confirmed: Callable[[DataFrame], DataFrame], traits: Callable[[DataFrame], DataFrame], possible: Callable[[Column, Column], Column],
+    members: DataFrame, confirmed: Callable[[DataFrame, bool], DataFrame], traits: Callable[[DataFrame], DataFrame], possible: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Confirmed links that join the same nodes into groups as all confirmed links would.
 
     members has columns key and node (long): two nodes may be linked only if they share
-    a key. confirmed takes distinct pairs (a < b) and returns those that are linked.
+    a key. confirmed takes distinct pairs (a < b) and returns those that are linked; where its
+    second argument is true, it may leave out links that a cheap test finds unlikely.
 
     First each key's nodes are compared with its smallest node alone. The nodes that then
     still share a key with another group go to traits, which returns node, odd and trait for
@@ -30,17 +31,17 @@ def links_within(
     whose traits are possible together are compared. So a key with thousands of like nodes
     never forms all their pairs.
     """
-    led = confirmed(_led(members.withColumn("odd", F.lit(0)))).checkpoint()
+    led = confirmed(_led(members.withColumn("odd", F.lit(0))), True).checkpoint()
     still = _apart(members, led)
     known = traits(still.select("node").distinct()).checkpoint()
     still = still.join(known, "node").select("key", "node", "odd").checkpoint()
-    led = led.unionByName(confirmed(_led(still))).checkpoint()
+    led = led.unionByName(confirmed(_led(still), True)).checkpoint()
     placed = _apart(still, led).join(known.select("node", "trait"), "node").checkpoint()
     others = placed.select("key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("trait").alias("other_trait"))
     crossing = placed.join(others, "key").where(
         (F.col("node") < F.col("b")) & (F.col("component") != F.col("other")) & possible(F.col("trait"), F.col("other_trait"))
     )
-    return led.unionByName(confirmed(crossing.select(F.col("node").alias("a"), "b").distinct()))
+    return led.unionByName(confirmed(crossing.select(F.col("node").alias("a"), "b").distinct(), False))
 
 
 def _led(members: DataFrame) -> DataFrame:

@@ -143,12 +143,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     sets = texts.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>")
     sets = sets.join(leaders.select("id", "registers", "n"), "id").where(F.size("shingles") == F.col("n")).dropDuplicates(["id"]).checkpoint()
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) whose full sets are alike enough."""
+    def linked(pairs: DataFrame, quick: bool) -> DataFrame:
+        """Pairs (a, b) whose full sets are alike enough; if quick, of those that look close to it."""
         small = sets.select("id", "n", "registers")
         left, right = (small.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("registers").alias(f"r_{x}")) for x in "ab")
         hopeful = pairs.join(left, "a").join(right, "b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        hopeful = hopeful.where(_may_link(percent / 100 - 0.2)("r_a", "r_b", "n_a", "n_b")).select("a", "b")
+        hopeful = hopeful.where(_may_link(percent / 100 - (0.03 if quick else 0.2))("r_a", "r_b", "n_a", "n_b")).select("a", "b")
         whole = sets.select("id", "shingles")
         both = hopeful.join(whole.select(F.col("id").alias("a"), F.col("shingles").alias("s_a")), "a").join(whole.select(F.col("id").alias("b"), F.col("shingles").alias("s_b")), "b")
         common = F.size(F.array_intersect("s_a", "s_b"))
