@@ -47,7 +47,7 @@ def quarantined_sheet_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _latest_per_key(tagged: DataFrame, cluster_by_day: bool, keep_raw: bool) -> DataFrame:
+def _latest_per_key(tagged: DataFrame, cluster_by_day: bool, keep_raw: bool = False) -> DataFrame:
     """Keep the greatest ``loaded_at`` per (station_id, day, canon); on a tie the raw
     feature name that sorts first by code points. Exact copies collapse."""
     known = tagged.where(F.col("canon").isNotNull() & F.col("day").isNotNull())
