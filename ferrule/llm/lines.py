@@ -199,7 +199,7 @@ def remove_common_lines(
     delivered more than once: the same lines go from each.
     """
     texts = ta.text_rows(documents).select(F.col(id_column).alias("doc"), F.col(text_column).alias("text")).where("doc IS NOT NULL")
-    lines = _scan(texts, min_chars, max_edits, "place")
+    lines = _scan(texts, min_chars, max_edits, "place").checkpoint()
     classes = line_classes(texts, max_edits, min_chars)
     copies = lines.groupBy("line_id").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first"))
     copies = copies.join(classes, "line_id", "left").withColumn("class_id", F.coalesce("class_id", "line_id"))

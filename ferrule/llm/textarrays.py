@@ -58,7 +58,7 @@ def text_rows(table: DataFrame) -> DataFrame:
     return table
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece holds about most_bytes of text, and one row at least."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
