@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ferrule.operators.components import connected
 
+#: Nodes of one key that are compared in pairs; those of larger keys go to the caller's block comparison, if it has one.
+CROWD = 12
+
 
 def sharing(members: DataFrame) -> DataFrame:
     """The rows (key, node) whose key has more than one node."""
@@ -17,6 +20,7 @@ def sharing(members: DataFrame) -> DataFrame:
 
 def links_within(
     members: DataFrame, confirmed: Callable[[DataFrame, bool], DataFrame], traits: Callable[[DataFrame], DataFrame], possible: Callable[[Column, Column], Column],
+    in_blocks: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Confirmed links that join the same nodes into groups as all confirmed links would.
 
@@ -30,6 +34,9 @@ def links_within(
     They are compared with their key's least odd node. Of what is apart even then, only pairs
     whose traits are possible together are compared. So a key with thousands of like nodes
     never forms all their pairs.
+
+    in_blocks, if given, does this last step for keys with more than CROWD such nodes. It takes
+    their rows (key, node, component, trait) and returns a link for any two components that have one.
     """
     led = confirmed(_led(members.withColumn("odd", F.lit(0))), True).checkpoint()
     still = _apart(members, led)
@@ -37,11 +44,17 @@ def links_within(
     still = still.join(known, "node").select("key", "node", "odd").checkpoint()
     led = led.unionByName(confirmed(_led(still), True)).checkpoint()
     placed = _apart(still, led).join(known.select("node", "trait"), "node").checkpoint()
+    found = led
+    if in_blocks is not None:
+        sizes = placed.groupBy("key").agg(F.count("*").alias("nodes"))
+        sized = placed.join(sizes, "key")
+        found = led.unionByName(in_blocks(sized.where(F.col("nodes") > CROWD).drop("nodes")))
+        placed = sized.where(F.col("nodes") <= CROWD).drop("nodes")
     others = placed.select("key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("trait").alias("other_trait"))
     crossing = placed.join(others, "key").where(
         (F.col("node") < F.col("b")) & (F.col("component") != F.col("other")) & possible(F.col("trait"), F.col("other_trait"))
     )
-    return led.unionByName(confirmed(crossing.select(F.col("node").alias("a"), "b").distinct(), False))
+    return found.unionByName(confirmed(crossing.select(F.col("node").alias("a"), "b").distinct(), False))
 
 
 def _led(members: DataFrame) -> DataFrame:

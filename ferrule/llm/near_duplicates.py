@@ -25,6 +25,8 @@ BANDS, ROWS = 24, 5
 #: Registers of the scale: register k stands for a smallest hash of about STEP ** -k.
 STEP = 1.001
 _RATE = 20.0
+#: Shingles and documents of one block where the documents of a crowded band are compared block by block.
+BLOCK_SHINGLES, BLOCK_NODES = 200_000, 1_000
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _TERMS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
@@ -115,6 +117,47 @@ def _may_link(share: float):
     return test
 
 
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of left shares with each set of right."""
+    values = np.concatenate([*left, *right])
+    owner = np.repeat(np.arange(len(left) + len(right)), [len(x) for x in (*left, *right)])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    column = np.cumsum(np.append(False, values[1:] != values[:-1])) if len(values) else values
+    out = np.zeros((len(left), len(right)), np.int64)
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, (at, at + 4096))
+        has = np.zeros((len(left) + len(right), 4096), np.float32)
+        has[owner[a:b], column[a:b] - at] = 1
+        out += (has[: len(left)] @ has[len(left) :].T).astype(np.int64)
+    return out
+
+
+def _links_of_blocks(crowded: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For rows (key, node, component, trait), a link of any two components that have one under a key.
+
+    Each key's documents are dealt into blocks of bounded size and each two blocks meet in
+    one group, so a document travels once for each block, not once for each partner.
+    """
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        first = group["part"] == group["part"].min()
+        x, y = group[first], group if first.all() else group[~first]
+        common = common_counts(list(x["shingles"]), list(y["shingles"]))
+        total = x["shingles"].str.len().to_numpy()[:, None] + y["shingles"].str.len().to_numpy() - common
+        c, d = x["component"].to_numpy(), y["component"].to_numpy()
+        i, j = np.nonzero((common * 100 >= total * percent) & (c[:, None] != d))
+        links = pd.DataFrame({"a": x["node"].to_numpy()[i], "b": y["node"].to_numpy()[j], "c": c[i], "d": d[j]})
+        return links.drop_duplicates(["c", "d"])[["a", "b"]]
+
+    blocks = F.ceil(F.greatest(F.sum("trait.n") / BLOCK_SHINGLES, F.count("*") / BLOCK_NODES)).cast("int")
+    dealt = crowded.join(crowded.groupBy("key").agg(blocks.alias("parts")), "key").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = met.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "component")
+    whole = met.join(sets.select(F.col("id").alias("node"), "shingles"), "node")
+    return whole.groupBy("key", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 85) -> DataFrame:
     """Group documents whose five-word shingle sets are alike.
 
@@ -129,7 +172,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     ignored.
 
     Equal sets are merged before any pair is formed. Then each band compares its members
-    with one leader; links_within says what happens to those that stay apart.
+    with one leader; links_within says what happens to those that stay apart. Where they are
+    many, whole blocks of them are compared at once.
     """
     texts = ta.text_rows(documents).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     sketches = texts.mapInArrow(_sketches, "id long, n long, set_a long, set_b long, registers binary, bands array<long>").checkpoint()
@@ -166,7 +210,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         common = F.least(x["shared"], y["shared"])
         return common * 100 >= (x["n"] + y["n"] - common) * percent
 
-    links = links_within(members, linked, traits, possible).unionByName(equal.select(F.col("leader").alias("a"), F.col("id").alias("b")))
+    links = links_within(members, linked, traits, possible, lambda crowded: _links_of_blocks(crowded, sets, percent)).unionByName(equal.select(F.col("leader").alias("a"), F.col("id").alias("b")))
     groups = connected(links)
     return (
         sketches.select("id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -46,6 +46,25 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
     assert len(set(group)) < len(group) - 30
 
 
+def test_crowded_bands_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_NODES", 5)
+    rng = random.Random(5)
+    sets = {i: sorted(rng.sample(range(60), rng.randrange(45, 60))) for i in range(40)}
+    rows = [(7, i, i, (len(x), len(x))) for i, x in sets.items()]
+    crowded = spark.createDataFrame(rows, "key long, node long, component long, trait struct<n long, shared long>")
+    table = spark.createDataFrame(list(sets.items()), "id long, shingles array<long>")
+    got = {tuple(sorted(r)) for r in nd._links_of_blocks(crowded, table, 85).collect()}
+    alike = lambda x, y: 100 * len(set(x) & set(y)) >= 85 * len(set(x) | set(y))
+    assert got == {(i, j) for j in sets for i in range(j) if alike(sets[i], sets[j])} != set()
+
+
+def test_common_counts_of_long_and_empty_sets():
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 20000, n)) for n in (0, 1, 900, 15000, 9000)]
+    assert (nd.common_counts(sets[:2], sets[2:]) == [[len(np.intersect1d(x, y)) for y in sets[2:]] for x in sets[:2]]).all()
+    assert (nd.common_counts(sets, sets) == [[len(np.intersect1d(x, y)) for y in sets] for x in sets]).all()
+
+
 def test_odd_ids_and_empty_table(spark):
     schema = "doc_id long, text string"
     assert nd.near_duplicates(spark.createDataFrame([], schema)).collect() == []
