@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+#: Links that one task can handle. A graph below it is solved without shuffles, whatever the session's partition count.
+LINKS_PER_TASK = 500_000
+
 
 def _star(links: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours, then its smaller ones, on the least of them."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
     large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
     least = large.groupBy("a").agg(F.min("b").alias("m"))
     small = large.join(least, "a")
-    return small.select("a", F.col("m").alias("b")).unionByName(small.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct()
+    return small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -26,7 +29,7 @@ def connected(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
     before = links.agg(F.count("*"), mark).first()
     while before[0]:
-        links = _star(links).checkpoint()
+        links = _star(links.coalesce(1 + before[0] // LINKS_PER_TASK)).checkpoint()
         now = links.agg(F.count("*"), mark).first()
         if now == before:
             break
