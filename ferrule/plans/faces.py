@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferrule.config import job_dir, path_exists
-from ferrule.functions.numeric import argmax, one_hot
+from ferrule.functions.numeric import argmax, one_hot, softmax
 from ferrule.functions.pixels import channels_first, grey_grid, to_rgb
 from ferrule.models import passes as MP
 from ferrule.operators.labels import match_report
@@ -208,6 +208,14 @@ def face_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def face_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of each expression for every valid test image, and the likeliest one."""
+    model = _final_model(spark, data_dir)
+    test = latent(valid_faces(spark, data_dir).where(F.col("split") == "test"))
+    scored = MP.scores(model, _features(spark, data_dir, test))
+    return scored.select("image_id", softmax(F.col("scores")).alias("probabilities"), argmax(F.col("scores")).alias("label"))
+
+
 # ---------------------------------------------------------------- user-supplied network
 
 def head_arrays(model: MultilayerPerceptronClassificationModel, n_in: int, n_out: int) -> dict[str, np.ndarray]:

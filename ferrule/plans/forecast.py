@@ -148,7 +148,7 @@ def forecast_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_forecaster(model).terms(spark)
 
 
-def _saved_forecaster(spark: SparkSession, data_dir: str):
+def saved_forecaster(spark: SparkSession, data_dir: str):
     path = model_path(spark, data_dir)
     if not path_exists(spark, f"{path}/metadata"):
         train_forecaster(spark, data_dir, path)
@@ -158,7 +158,7 @@ def _saved_forecaster(spark: SparkSession, data_dir: str):
 def forecast_training_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE of the fitted forecaster and of the last-reading baseline, per station
     and (station_id NULL) over all stations, from one rollup pass."""
-    model = _saved_forecaster(spark, data_dir)
+    model = saved_forecaster(spark, data_dir)
     windows = valid_forecast_windows(spark, data_dir)
     scored = windows.select(
         "station_id",
@@ -193,7 +193,7 @@ def block_order(id_col: str = "id"):
 
 def forecast_score_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Score every block with the saved model and write ``id,value`` CSV in block order."""
-    model = _saved_forecaster(spark, data_dir)
+    model = saved_forecaster(spark, data_dir)
     scored = score_blocks(read_table(spark, data_dir, "forecast_blocks"), model)
     out = out_path or f"{job_dir(spark, 'forecast', data_dir)}/predictions_csv"
     write_predictions_csv(scored, out, block_order())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ferrule.config import job_dir
 from ferrule.functions.readings import FEATURES, canonical_feature
-from ferrule.plans.forecast import _saved_forecaster, score_blocks
+from ferrule.plans.forecast import saved_forecaster, score_blocks
 from ferrule.sources.tables import SCHEMAS
 from ferrule.streaming.common import EPOCH, read_epochs, run_stream, table_stream, write_epoch
 
@@ -94,7 +94,7 @@ def read_forecasts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = _saved_forecaster(spark, data_dir)
+    model = saved_forecaster(spark, data_dir)
     base = job_dir(spark, "forecast_stream", data_dir)
     start_block_scoring(spark, data_dir, model, base)
     flush_pending(spark, model, base)
