@@ -31,8 +31,8 @@ def thin_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies."""
-    gone = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
+    """One document of each group of near-copies, which share 80% of their shingles or more."""
+    gone = near_duplicates.near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
