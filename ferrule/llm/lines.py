@@ -16,11 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ferrule.llm import textarrays as ta
-from ferrule.llm.links import links_within, sharing
+from ferrule.llm.links import links_within
 from ferrule.operators.components import connected
 
 #: Hashes of lines that may have partners are sent to every executor up to this number; more are joined by a shuffle.
 BROADCAST_LINES = 1_000_000
+#: Bytes of text whose segment keys one task compares.
+BUCKET_BYTES = 8 << 20
+#: Characters and lines of one block where the lines of a crowded key are compared block by block.
+BLOCK_CHARS, BLOCK_LINES = 1 << 20, 1_000
 
 
 def edit_distances(left: list[str], right: list[str], most: int) -> np.ndarray:
@@ -135,8 +139,10 @@ def _within(most: int):
     return test
 
 
-def _scan(documents: DataFrame, min_chars: int, most: int, kind: str) -> DataFrame:
-    """Lines of documents (doc, text) by their hash: with their places, segment keys or text."""
+def _scan(documents: DataFrame, min_chars: int, most: int, kind: str, buckets: int = 1) -> DataFrame:
+    """Lines of documents (doc, text) by their hash: with their places, segment keys or text.
+
+    Keys and their lines are packed: one row holds those that a slice of texts has for a bucket."""
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches, "text"):
@@ -152,18 +158,70 @@ def _scan(documents: DataFrame, min_chars: int, most: int, kind: str) -> DataFra
                 yield pa.RecordBatch.from_arrays([pa.array(line), pa.array(_letters(data, starts, ends)), texts], ["line_id", "letters", "line"])
             else:
                 keys = _keys(data, starts, ends, before, begins, most)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(line.repeat(keys.shape[1]))], ["key", "node"])
-
-    columns = {"place": f"doc {documents.schema['doc'].dataType.simpleString()}, place int, line_id long", "text": "line_id long, letters long, line string", "key": "key long, node long"}
+                keys, nodes = keys.ravel(), line.repeat(keys.shape[1])
+                bucket = (keys % np.uint64(buckets)).astype(np.int32)
+                order = np.argsort(bucket, kind="stable")
+                own, at = np.unique(bucket[order], return_index=True)
+                packed = ([x.tobytes() for x in np.split(values[order], at[1:])][: len(own)] for values in (keys, nodes))
+                yield pa.RecordBatch.from_arrays([pa.array(own), *(pa.array(x, pa.binary()) for x in packed)], ["bucket", "keys", "nodes"])
+
+    columns = {"place": f"doc {documents.schema['doc'].dataType.simpleString()}, place int, line_id long", "text": "line_id long, letters long, line string", "key": "bucket int, keys binary, nodes binary"}
     return documents.mapInArrow(scanned, columns[kind])
 
 
+def _shared(bucket: pa.Table) -> pa.Table:
+    """The distinct rows (key, node) of a bucket whose key has more than one node."""
+    keys, nodes = (np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in bucket[c]]) for c in ("keys", "nodes"))
+    keys, nodes = _with_equals(keys, nodes, np.argsort(keys))
+    order = np.lexsort((nodes, keys))
+    order = order[np.append(True, (np.diff(keys[order]) != 0) | (np.diff(nodes[order]) != 0))[: len(order)]]  # copies of a line share all its keys
+    keys, nodes = _with_equals(keys, nodes, order)
+    return pa.table({"key": keys, "node": nodes})
+
+
+def _with_equals(keys: np.ndarray, nodes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the rows in this order, which sorts them by key, those whose key stands there again."""
+    same = np.diff(keys[order]) == 0
+    kept = order[(np.append(same, False) | np.append(False, same))[: len(order)]]
+    return keys[kept], nodes[kept]
+
+
+def _links_of_blocks(crowded: DataFrame, texts: DataFrame, most: int) -> DataFrame:
+    """For rows (key, node, component, trait), a link of any two components that have one under a key.
+
+    Each key's lines are dealt into blocks of bounded size and each two blocks meet in one
+    group, so a line travels once for each block, not once for each partner.
+    """
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        first = group["part"] == group["part"].min()
+        x, y = group[first], group if first.all() else group[~first]
+        odd = np.bitwise_count(x["trait"].to_numpy().view(np.uint64)[:, None] ^ y["trait"].to_numpy().view(np.uint64))
+        i, j = np.nonzero((odd <= 2 * most) & (x["component"].to_numpy()[:, None] != y["component"].to_numpy()))
+        if first.all():
+            i, j = i[i < j], j[i < j]
+        left, right = x["line"].to_numpy(), y["line"].to_numpy()
+        near = edit_distances(left[i].tolist(), right[j].tolist(), most) <= most
+        x, y = x.iloc[i[near]], y.iloc[j[near]]
+        links = pd.DataFrame({"a": x["node"].to_numpy(), "b": y["node"].to_numpy(), "c": x["component"].to_numpy(), "d": y["component"].to_numpy()})
+        return links.drop_duplicates(["c", "d"])[["a", "b"]]
+
+    lines = crowded.join(texts.select(F.col("line_id").alias("node"), "line"), "node")
+    blocks = F.ceil(F.greatest(F.sum(F.char_length("line")) / BLOCK_CHARS, F.count("*") / BLOCK_LINES)).cast("int")
+    dealt = lines.join(lines.groupBy("key").agg(blocks.alias("parts")), "key").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = met.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "component", "trait", "line")
+    return met.groupBy("key", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+
+
 def line_classes(documents: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Group the distinct lines of documents (doc, text) that are within max_edits edits of each other.
 
     Returns line_id and class_id for every line that has a partner, directly or through others.
     """
-    members = sharing(_scan(documents, min_chars, max_edits, "key")).checkpoint()
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    keys = _scan(documents, min_chars, max_edits, "key", 1 + size // BUCKET_BYTES)
+    members = keys.groupBy("bucket").applyInArrow(_shared, "key long, node long").checkpoint()
     wanted = members.select(F.col("node").alias("line_id")).distinct()
     if wanted.count() <= BROADCAST_LINES:
         wanted = F.broadcast(wanted)
@@ -180,11 +238,11 @@ def line_classes(documents: DataFrame, max_edits: int, min_chars: int) -> DataFr
     def possible(x: Column, y: Column) -> Column:
         return F.bit_count(x.bitwiseXOR(y)) <= 2 * max_edits
 
-    return connected(links_within(members, confirmed, traits, possible)).select(F.col("node").alias("line_id"), F.col("component").alias("class_id"))
+    return connected(links_within(members, confirmed, traits, possible, lambda crowded: _links_of_blocks(crowded, texts, max_edits))).select(F.col("node").alias("line_id"), F.col("component").alias("class_id"))
 
 
 def remove_common_lines(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_edits: int = 1, min_chars: int = 30, max_copies: int = 6,
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_edits: int = 2, min_chars: int = 30, max_copies: int = 6,
 ) -> DataFrame:
     """Thin out lines that stand in the corpus more than max_copies times.
 

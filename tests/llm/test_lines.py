@@ -62,5 +62,25 @@ def test_common_lines_match_a_comparison_of_all_pairs(spark, edits):
     assert got == expected
 
 
+def test_copies_with_two_changed_characters_are_thinned_out(spark):
+    line = "all of them came with by or of the harbour"
+    texts = [line] * 6 + [line.replace("or of", "as of")]
+    got = m.remove_common_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == [(0, 0)] + [(i, 1) for i in range(1, 7)]
+
+
+def test_blocks_of_a_crowded_key_link_what_all_pairs_link(spark, monkeypatch):
+    monkeypatch.setattr(m, "BLOCK_LINES", 7)
+    rng = random.Random(3)
+    lines = ["".join(rng.choice("abc") for _ in range(4)) + "d" * 30 for _ in range(40)]
+    lines = sorted(set(lines))
+    letters = [sum(1 << (ord(c) & 63) for c in set(x) if x.count(c) % 2) for x in lines]
+    rows = [(5, i, i, t) for i, t in enumerate(letters)]
+    texts = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = m._links_of_blocks(spark.createDataFrame(rows, "key long, node long, component long, trait long"), texts, 2).collect()
+    expected = {(i, j) for j in range(len(lines)) for i in range(j) if m._plain_distance(lines[i], lines[j], 2) <= 2}
+    assert {(min(r), max(r)) for r in got} == expected and len(expected) > 50
+
+
 def test_empty_table(spark):
     assert m.remove_common_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
