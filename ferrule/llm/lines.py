@@ -91,9 +91,9 @@ def _banded(left: list[str], right: list[str], m: np.ndarray, n: np.ndarray, mos
     return distance
 
 
-def _spans(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, ...]:
-    """Bytes of all texts; of each line with min_chars characters or more the text, the place in
-    it, begin and end; the number of characters before each byte; and where characters begin."""
+def _spans(texts: pa.Array, min_chars: int, short: bool = False) -> tuple[np.ndarray, ...]:
+    """Bytes of all texts; of each line with min_chars characters or more (if short, also of each
+    other line that is more than ASCII white space) the text, the place in it, begin and end; the number of characters before each byte; and where characters begin."""
     data, bounds = ta.text_bytes(texts)
     feeds = np.flatnonzero(data == 10)
     count = 1 + np.diff(np.searchsorted(feeds, bounds))
@@ -102,8 +102,11 @@ def _spans(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, ...]:
     place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
     begins = (data & 0xC0) != 0x80
     before = np.concatenate(([0], np.cumsum(begins)))
-    long = before[ends] - before[starts] >= min_chars
-    return data, text[long], place[long], starts[long], ends[long], before, np.append(np.flatnonzero(begins), len(data))
+    taken = before[ends] - before[starts] >= min_chars
+    if short:
+        solid = np.concatenate(([0], np.cumsum((data != 32) & ((data < 9) | (data > 13)))))
+        taken |= solid[ends] > solid[starts]
+    return data, text[taken], place[taken], starts[taken], ends[taken], before, np.append(np.flatnonzero(begins), len(data))
 
 
 def _letters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -146,7 +149,7 @@ def _scan(documents: DataFrame, min_chars: int, most: int, kind: str, buckets: i
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ta.slices(batches, "text"):
-            data, text, place, starts, ends, before, begins = _spans(batch.column("text"), min_chars)
+            data, text, place, starts, ends, before, begins = _spans(batch.column("text"), min_chars, kind == "place")
             line = ta.span_hashes(data, starts, ends).view(np.int64)
             if kind == "place":
                 yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(text)), pa.array(place, pa.int32()), pa.array(line)], ["doc", "place", "line_id"])
@@ -246,9 +249,9 @@ def remove_common_lines(
 ) -> DataFrame:
     """Thin out lines that stand in the corpus more than max_copies times.
 
-    Lines end at a line feed. Lines of fewer than min_chars characters always stay. The
-    copies of a line are all lines in its class (see line_classes), in the same document
-    too. Of a class with more than max_copies copies, only the first one stays, by id and
+    Lines end at a line feed. The copies of a line are all lines in its class (see
+    line_classes), in the same document too. Lines of fewer than min_chars characters have
+    only exact copies, and those of them that are empty or ASCII white space always stay. Of a class with more than max_copies copies, only the first one stays, by id and
     then by place; smaller classes stay whole.
 
     Returns the input with the text changed and the columns n_lines and n_removed added

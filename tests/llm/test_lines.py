@@ -69,6 +69,12 @@ def test_copies_with_two_changed_characters_are_thinned_out(spark):
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(0, 0)] + [(i, 1) for i in range(1, 7)]
 
 
+def test_exact_copies_of_short_lines_are_thinned_out(spark):
+    texts = ["Share\n\n \t\nPrint"] * 7 + ["Shore\nPrint"]
+    got = m.remove_common_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {0: texts[0]} | {i: "\n \t" for i in range(1, 7)} | {7: "Shore"}
+
+
 def test_blocks_of_a_crowded_key_link_what_all_pairs_link(spark, monkeypatch):
     monkeypatch.setattr(m, "BLOCK_LINES", 7)
     rng = random.Random(3)
