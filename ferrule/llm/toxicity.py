@@ -61,10 +61,11 @@ def _noisy_or(scores: np.ndarray, sentence_of: np.ndarray) -> np.ndarray:
     return -np.expm1(_sums(np.log1p(-np.minimum(scores, 1 - 1e-12)), sentence_of))
 
 
-def fit(features: np.ndarray, first: np.ndarray, sentence_of: np.ndarray, toxic: np.ndarray, rounds: int = 150, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit(features: np.ndarray, first: np.ndarray, sentence_of: np.ndarray, toxic: np.ndarray, rounds: int = 150, penalty: float = 1e-4, stands_for: tuple[float, float] = (1.0, 1.0)) -> tuple[np.ndarray, float]:
     """Word weights and bias that maximise the likelihood of the documents' labels.
 
-    The words are given as _sentences returns them. Gradient steps with momentum scaling
+    The words are given as _sentences returns them. stands_for says how many labelled documents
+    each clean and each toxic one stands for, so that a sample keeps their true shares. Gradient steps with momentum scaling
     (Adam) on all documents; the absolute penalty sets the weight of words without clear
     evidence to zero. Without texts of both kinds the weights are zero and every sentence
     gets the same small score.
@@ -79,12 +80,13 @@ def fit(features: np.ndarray, first: np.ndarray, sentence_of: np.ndarray, toxic:
     weight[-1] = bias
     mean, square = np.zeros_like(weight), np.zeros_like(weight)
     length = np.diff(first)
+    counts = np.where(toxic, stands_for[1], stands_for[0])
     for step in range(1, rounds + 1):
         score = _sentence_scores(weight[:-1], weight[-1], own, first)
         document = np.clip(_noisy_or(score, sentence_of), 1e-9, 1 - 1e-9)
-        slope = np.where(toxic, -(1 - document) / document, 1.0)  # of the loss, by each sentence's -log(1 - score)
+        slope = counts * np.where(toxic, -(1 - document) / document, 1.0)  # of the loss, by each sentence's -log(1 - score)
         by_sentence = slope.repeat(np.diff(sentence_of)) * score
-        gradient = np.append(np.bincount(own, by_sentence.repeat(length), len(used)), by_sentence.sum()) / len(toxic)
+        gradient = np.append(np.bincount(own, by_sentence.repeat(length), len(used)), by_sentence.sum()) / counts.sum()
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.99 * square + 0.01 * gradient**2
         rate = 0.15 / (np.sqrt(square / (1 - 0.99**step)) + 1e-5)
@@ -104,11 +106,14 @@ def train(documents: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAM
 
     Rows that held_out names, and null texts, ids and labels, take no part. The sample
     is the same in every run: ids are ordered by their hash. It bounds what the
-    Spark driver holds, whatever the corpus' size.
+    Spark driver holds, whatever the corpus' size. Where it leaves out documents of a
+    kind, the others of that kind count for them.
     """
     usable = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id"))).select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).distinct()
     part = lambda kind: usable.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample[kind])
     chosen = part(0).unionByName(part(1))
+    labelled = dict(usable.groupBy("toxic").count().collect())
+    stands_for = tuple(max(1.0, labelled.get(kind, 0) / max(1, sample[kind])) for kind in (0, 1))
     rows = ta.text_rows(documents).select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +127,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAM
     words, lengths = (read_rows[x].combine_chunks() for x in ("words", "lengths"))
     index = lambda sizes: np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
     sentences = pa.compute.list_value_length(lengths).to_numpy()
-    return fit(words.flatten().to_numpy(), index(lengths.flatten().to_numpy()), index(sentences), read_rows["toxic"].to_numpy())
+    return fit(words.flatten().to_numpy(), index(lengths.flatten().to_numpy()), index(sentences), read_rows["toxic"].to_numpy(), stands_for=stands_for)
 
 
 def score(documents: DataFrame, model: tuple[np.ndarray, float], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

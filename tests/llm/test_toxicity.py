@@ -37,6 +37,14 @@ def test_held_out_documents_and_sentences(spark):
     assert [got[i].score for i in (-1, -2, -3)] == [0, 0, 0]
 
 
+def test_a_capped_sample_keeps_the_share_of_toxic_documents(spark):
+    """One document in ten with the same text is toxic, whatever number of clean ones is taken."""
+    documents = spark.createDataFrame([(i, "maybe") for i in range(2000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(2000)], "doc_id long, toxic int")
+    for sample in ((4000, 2500), (150, 2500)):
+        assert abs(t.score(documents.limit(1), t.train(documents, labels, sample)).first().score - 0.1) < 0.03
+
+
 def test_without_labels_of_both_kinds(spark):
     documents = spark.createDataFrame([(1, "a b"), (2, "c")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
