@@ -1,7 +1,7 @@
 """Substring deduplication by words: remove every passage that stands elsewhere too.
 
-Level-wise doubling: passages of half the wanted length are compared first, and
-only those that repeat are extended to twice that length.
+Each passage is first stood for by one of half its length, the one with the least
+hash. Only passages whose stand-in repeats are compared at full length.
 """
 
 from __future__ import annotations
