@@ -125,3 +125,35 @@ def whole_windows(bounds: np.ndarray, length: int) -> np.ndarray:
     """For each window start, whether the window ends in the text in which it begins."""
     n = max(0, int(bounds[-1]) - length + 1)
     return np.repeat(bounds[1:], np.diff(bounds))[:n] >= np.arange(length, length + n)
+
+
+def packed_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words alone, with one space after each, and their new begins and ends.
+
+    So a phrase of neighbouring words is one stretch of bytes, however they were parted before."""
+    sizes = ends - starts
+    to = np.cumsum(sizes + 1) - 1
+    out = np.full(int(to[-1]) + 1 if len(to) else 0, 32, np.uint8)
+    inside = np.ones(len(out), bool)
+    inside[to] = False
+    out[inside] = data[spread(starts, sizes)]
+    return out, to - sizes, to
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Indexes of all elements of the stretches that begin at starts."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+
+
+def equal_spans(data: np.ndarray, starts: np.ndarray, others: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the bytes from each start equal those from the other start; all sizes are above 0."""
+    if not len(starts):
+        return np.zeros(0, bool)
+    same = data[spread(starts, sizes)] == data[spread(others, sizes)]
+    return np.logical_and.reduceat(same, np.cumsum(sizes) - sizes)
+
+
+def span_strings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The spans of UTF-8 bytes as a column of strings."""
+    bounds = np.concatenate(([0], np.cumsum(sizes))).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[spread(starts, sizes)])).cast(pa.string())
