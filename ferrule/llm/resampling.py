@@ -21,6 +21,43 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from ferrule.llm import textarrays as ta
 from ferrule.operators.ordering import with_positions
 
+#: The multipliers of xxhash64.
+_PRIMES = (11400714785074694791, 14029467366897019727, 1609587929392839161, 9650029242287828579, 2870177450012600261)
+
+
+def _pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    return map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
+
+
+def _turned(x: np.ndarray, bits: int) -> np.ndarray:
+    return (x << np.uint64(bits)) | (x >> np.uint64(64 - bits))
+
+
+def span_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """xxhash64 (seed 0) of each span of bytes. Spans below 32 bytes take each step of the hash together."""
+    one, two, three, four, five = (np.uint64(x) for x in _PRIMES)
+    padded = np.concatenate((data, np.zeros(8, np.uint8)))
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))  # the 8 bytes from each place on
+    sizes = ends - starts
+    out, at = sizes.astype(np.uint64) + five, starts.copy()
+    for _ in range(3):
+        i = np.flatnonzero(ends - at >= 8)
+        out[i] = _turned(out[i] ^ _turned(eights[at[i]] * two, 31) * one, 27) * one + four
+        at[i] += 8
+    i = np.flatnonzero(ends - at >= 4)
+    out[i] = _turned(out[i] ^ (eights[at[i]] & np.uint64(0xFFFFFFFF)) * one, 23) * two + three
+    at[i] += 4
+    for _ in range(3):
+        i = np.flatnonzero(at < ends)
+        out[i] = _turned(out[i] ^ data[at[i]] * five, 11) * one
+        at[i] += 1
+    out = (out ^ (out >> np.uint64(33))) * two
+    out = (out ^ (out >> np.uint64(29))) * three
+    out ^= out >> np.uint64(32)
+    long = np.flatnonzero(sizes >= 32)
+    out[long] = np.fromiter(map(xxhash.xxh64_intdigest, _pieces(data, starts[long], ends[long])), np.uint64, len(long))
+    return out
+
 
 def interned(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give equal spans of bytes the same slot: each span's slot, and for each slot one of its spans.
@@ -28,8 +65,7 @@ def interned(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     A span tries the slot that its xxhash64 key names, then the following ones, until it
     finds a free one or its own bytes. All spans take each step together.
     """
-    raw = data.tobytes()
-    keys = np.fromiter((xxhash.xxh64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())), np.uint64, len(starts))
+    keys = span_keys(data, starts, ends)
     mask = (1 << max(4, int(2 * len(starts)).bit_length())) - 1
     table = np.full(mask + 1, -1)
     slot = (keys & np.uint64(mask)).astype(np.int64)
@@ -62,8 +98,7 @@ def _features(texts: pa.Array, longest: int, buckets: int) -> tuple[np.ndarray,
     begin = np.concatenate([starts[i] for i in whole] or [starts])
     end = np.concatenate([ends[i + n] for n, i in enumerate(whole)] or [ends])
     slot, first = interned(data, begin, end)
-    raw = data.tobytes()
-    bucket = np.fromiter((crc32(raw[a:b]) % buckets for a, b in zip(begin[first].tolist(), end[first].tolist())), np.int64, len(first))
+    bucket = np.fromiter(map(crc32, _pieces(data, begin[first], end[first])), np.int64, len(first)) % buckets
     return bucket, slot, np.concatenate([text[i] for i in whole] or [text]), np.diff(index)
 
 

@@ -8,8 +8,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import xxhash
 
-from ferrule.llm.resampling import interned, resample
+from ferrule.llm.resampling import interned, resample, span_keys
 
 SCHEMA = "doc_id long, text string, score string, rank string"
 
@@ -48,10 +49,17 @@ def test_scores_and_ranks_match_a_plain_count(spark):
     assert {r.doc_id: [r.n_features, r.weight, r.score, r["rank"]] for r in got.collect()} == expected(rows, target, 30, 8, 50)
 
 
+def test_keys_are_xxhash64():
+    raw = random.Random(1).randbytes(3000)
+    starts = np.arange(0, 2900, 7)
+    ends = starts + np.arange(len(starts)) % 45
+    assert span_keys(np.frombuffer(raw, np.uint8), starts, ends).tolist() == [xxhash.xxh64_intdigest(raw[a:b]) for a, b in zip(starts, ends)]
+
+
 def test_equal_keys_with_other_bytes_get_other_slots(monkeypatch):
     from ferrule.llm import resampling
 
-    monkeypatch.setattr(resampling.xxhash, "xxh64_intdigest", lambda x: len(x) % 2)
+    monkeypatch.setattr(resampling, "span_keys", lambda data, starts, ends: ((ends - starts) % 2).astype(np.uint64))
     raw = b"aa bb aa ccc bb ddd aa"
     spans = [m.span() for m in re.finditer(rb"\w+", raw)]
     slot, first = interned(np.frombuffer(raw, np.uint8), *np.array(spans).T)
