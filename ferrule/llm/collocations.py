@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ferrule.llm import textarrays as ta
 
 #: Bytes of text in one block and, on average, behind the fingerprints of one bucket.
-BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 8 << 20
+BLOCK_BYTES, BUCKET_BYTES = 3 << 20, 8 << 20
+#: Bytes of a fingerprint. Two phrases with the same one are told apart by their text.
+PRINT_BYTES = 6
 
 _SENT = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("prints", pa.binary()), ("counts", pa.binary())])
 _ANSWER = pa.schema([("block", pa.int32()), ("bucket", pa.int32()), ("frequent", pa.binary())])
@@ -39,7 +41,8 @@ class _Block:
         self.words = np.repeat(np.arange(1, len(whole) + 1), [len(x) for x in whole])
         self.text, self.starts, self.ends = text[first], starts[first], ends[first + self.words - 1]
         self.sizes, self.text_words = self.ends - self.starts, np.diff(index)
-        self.prints = ta.mix(ta.span_hashes(self.data, self.starts, self.ends) + texts["salt"].to_numpy().view(np.uint64)[self.text])
+        whole_prints = ta.mix(ta.span_hashes(self.data, self.starts, self.ends) + texts["salt"].to_numpy().view(np.uint64)[self.text])
+        self.prints = whole_prints >> np.uint64(64 - 8 * PRINT_BYTES) << np.uint64(64 - 8 * PRINT_BYTES)
 
     def phrases(self, texts: pa.Table, at: np.ndarray) -> pa.Table:
         """Distinct phrases among the occurrences `at`, with their counts here. Occurrences whose
@@ -59,15 +62,27 @@ class _Block:
         return pa.concat_tables(out) if out else _PHRASES.empty_table()
 
 
+def _packed(prints: np.ndarray) -> bytes:
+    return prints.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - PRINT_BYTES :].tobytes()
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    own = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, PRINT_BYTES)
+    out = np.zeros((len(own), 8), np.uint8)
+    out[:, 8 - PRINT_BYTES :] = own
+    return out.view("<u8").ravel()
+
+
 def _answered(sent: pa.Table, least: int) -> pa.Table:
     """For each fingerprint that a bucket got, whether the corpus has it `least` times or more."""
-    prints, counts = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in sent[c]]) for c, kind in (("prints", np.uint64), ("counts", np.uint32)))
+    parts = [_unpacked(x) for x in sent["prints"]]
+    prints, counts = np.concatenate(parts), np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in sent["counts"]])
     order = np.argsort(prints)
     begin = np.flatnonzero(np.append(True, np.diff(prints[order]) != 0))
     total = np.add.reduceat(counts[order], begin, dtype=np.int64)
     frequent = np.zeros(len(prints), bool)
     frequent[order] = np.repeat(total >= least, np.diff(np.append(begin, len(order))))
-    cut = np.cumsum([len(x.as_buffer()) // 8 for x in sent["prints"]])[:-1]
+    cut = np.cumsum([len(x) for x in parts])[:-1]
     return pa.table([sent["block"], sent["bucket"], [np.packbits(x).tobytes() for x in np.split(frequent, cut)]], schema=_ANSWER)
 
 
@@ -89,8 +104,8 @@ def frequent_phrases(documents: DataFrame, id_column: str, text_column: str, lan
         if not len(prints):
             return _SENT.empty_table()
         owner, begin = ranges(prints)
-        packed = ([x.tobytes() for x in np.split(values, begin[1:])] for values in (prints, counts.astype(np.uint32)))
-        return pa.table([np.full(len(owner), rows["block"][0].as_py()), owner.astype(np.int32), *packed], schema=_SENT)
+        counts = [x.tobytes() for x in np.split(counts.astype(np.uint32), begin[1:])]
+        return pa.table([np.full(len(owner), rows["block"][0].as_py()), owner.astype(np.int32), [_packed(x) for x in np.split(prints, begin[1:])], counts], schema=_SENT)
 
     def written(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows, longest)
