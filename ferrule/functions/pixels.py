@@ -25,6 +25,18 @@ def to_rgb(pixels: Column, channels: Column) -> Column:
     return F.when(channels == 3, pixels).when(channels == 1, grey3)
 
 
+def from_bgr(data: Column, channels: Column) -> Column:
+    """Three-channel R, G, B bytes of an image whose bytes come as grey, B, G, R or B, G, R and opacity."""
+    text = F.decode(data, _LATIN1)
+    turned = F.when(channels == 4, F.regexp_replace(text, "(?s)(.)(.)(.).", "$3$2$1")).otherwise(F.regexp_replace(text, "(?s)(.)(.)(.)", "$3$2$1"))
+    return F.when(channels == 1, to_rgb(data, channels)).otherwise(F.encode(turned, _LATIN1))
+
+
+def n_bytes(height: Column, width: Column, channels: Column) -> Column:
+    """Bytes that an image of this size takes; a double, so that no header can overflow it."""
+    return height.cast("double") * width * channels
+
+
 def _stack(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series):
     """Yield (row positions, uint8 array n x H x W x C) per distinct shape in a batch."""
     shapes = pd.DataFrame({"h": h.to_numpy(), "w": w.to_numpy(), "c": c.to_numpy()})

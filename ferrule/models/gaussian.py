@@ -107,8 +107,17 @@ class GaussianDiscriminant:
         return spark.createDataFrame(rows, "term string, index int, value double")
 
 
+def discriminant(n: np.ndarray, mean: np.ndarray, pooled: np.ndarray, rcond: float = 1e-10) -> GaussianDiscriminant:
+    """From the counts and means of classes 0 and 1 and their pooled covariance:
+    w = P(mu1 - mu0), b = -mu1'P mu1/2 + mu0'P mu0/2 + ln(n1/n0), P = pinv(pooled)."""
+    p = np.linalg.pinv(pooled, rcond=rcond, hermitian=True)
+    w = p @ (mean[1] - mean[0])
+    b = -0.5 * mean[1] @ p @ mean[1] + 0.5 * mean[0] @ p @ mean[0] + np.log(n[1] / n[0])
+    return GaussianDiscriminant([float(x) for x in w], float(b))
+
+
 def fit_gaussian(df: DataFrame, features: str, label: str, d: int, rcond: float = 1e-10) -> GaussianDiscriminant:
-    """w = P(mu1 - mu0), b = -mu1'P mu1/2 + mu0'P mu0/2 + ln(n1/n0), P = pinv(pooled cov)."""
+    """The discriminant of labelled rows; two passes over them."""
     moments = class_moments(df, features, label, d).persist()
     try:
         cov = class_covariance(df, features, label, d, moments)
@@ -121,8 +130,54 @@ def fit_gaussian(df: DataFrame, features: str, label: str, d: int, rcond: float
     sigma = np.zeros((d, d))
     for r in pooled:
         sigma[r["i"], r["j"]] = r["cov"]
-    p = np.linalg.pinv(sigma, rcond=rcond, hermitian=True)
-    (n0, mu0), (n1, mu1) = m[0], m[1]
-    w = p @ (mu1 - mu0)
-    b = -0.5 * mu1 @ p @ mu1 + 0.5 * mu0 @ p @ mu0 + np.log(n1 / n0)
-    return GaussianDiscriminant([float(x) for x in w], float(b))
+    return discriminant(*(np.array([m[c][i] for c in (0, 1)]) for i in (0, 1)), sigma, rcond)
+
+
+@dataclass
+class Moments:
+    """Counts, sums and sums of outer products of classes 0 and 1. Moments of disjoint sets add up."""
+
+    n: np.ndarray
+    total: np.ndarray
+    outer: np.ndarray
+
+    def __add__(self, other: Moments) -> Moments:
+        return Moments(self.n + other.n, self.total + other.total, self.outer + other.outer)
+
+    def __sub__(self, other: Moments) -> Moments:
+        return Moments(self.n - other.n, self.total - other.total, self.outer - other.outer)
+
+    def spread(self) -> tuple[np.ndarray, np.ndarray]:
+        """Mean and population deviation of each feature over both classes."""
+        mean = self.total.sum(axis=0) / self.n.sum()
+        return mean, np.sqrt(np.clip(np.diagonal(self.outer.sum(axis=0)) / self.n.sum() - mean**2, 0, None))
+
+    def fit(self, shift: np.ndarray, scale: np.ndarray) -> GaussianDiscriminant:
+        """The discriminant of the features (x - shift) * scale."""
+        mean = self.total / self.n[:, None]
+        within = self.outer.sum(axis=0) - mean.T @ (self.n[:, None] * mean)
+        return discriminant(self.n, (mean - shift) * scale, within / self.n.sum() * np.outer(scale, scale))
+
+
+def fold_moments(df: DataFrame, features: str, label: str, fold: str, folds: int, centre: np.ndarray) -> list[Moments]:
+    """Moments of features - centre in each fold (0 to folds - 1; -1 for rows of none, which come last).
+
+    One scan: each task adds up a matrix for each fold and class. A centre near the means keeps
+    the sums exact enough."""
+    d = len(centre)
+
+    def scan(batches):
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for pdf in batches:
+            for (k, c), own in pdf.groupby(["fold", "label"])["features"]:
+                x = np.column_stack((np.ones(len(own)), np.stack(own.to_numpy()) - centre))
+                sums[k, c] = sums.get((k, c), 0) + x.T @ x
+        for (k, c), s in sums.items():
+            yield pd.DataFrame({"fold": k, "label": c, "i": np.arange(d + 1), "row": list(s)})
+
+    rows = df.select(F.col(fold).cast("int").alias("fold"), F.col(label).cast("int").alias("label"), F.col(features).alias("features"))
+    parts = rows.mapInPandas(scan, "fold int, label int, i int, row array<double>")
+    out = np.zeros((folds + 1, 2, d + 1, d + 1))
+    for r in parts.groupBy("fold", "label", "i").agg(Summarizer.sum(array_to_vector("row")).alias("row")).collect():
+        out[r["fold"], r["label"], r["i"]] = r["row"].toArray()
+    return [Moments(x[:, 0, 0], x[:, 0, 1:], x[:, 1:, 1:]) for x in out]

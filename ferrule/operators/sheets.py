@@ -255,24 +255,23 @@ def design_matrix(windows: DataFrame) -> DataFrame:
 def block_vectors(blocks: DataFrame) -> DataFrame:
     """Fold each 18-row scoring block into one 162-value vector in window layout.
 
-    Exact repeated rows count once; unknown feature names are left out; cells are
-    parsed and repaired as in training. A feature without a row gives nine NULLs.
+    Exact repeated rows count once; unknown feature names are left out, but their
+    block still gets its vector; cells are parsed and repaired as in training. A
+    feature without a row gives nine NULLs.
     If two different rows name the same feature, the raw name that sorts first wins.
     """
     cols = [f"h{h}" for h in range(BLOCK_HOURS)]
-    tagged = blocks.withColumn("canon", canonical_feature(F.col("feature"))).where(
-        F.col("canon").isNotNull()
-    )
+    tagged = blocks.withColumn("canon", canonical_feature(F.col("feature")))
     rows = tagged.select(
         "block_id",
-        F.struct(
+        F.when(F.col("canon").isNotNull(), F.struct(
             feature_index(F.col("canon")).alias("f"),
             F.col("feature").alias("raw"),
             F.transform(
                 F.array(*[F.col(c) for c in cols]),
                 lambda cell: repair_reading(F.col("canon"), parse_reading(cell)),
             ).alias("v"),
-        ).alias("row"),
+        )).alias("row"),
     )
     grouped = rows.groupBy("block_id").agg(F.collect_set("row").alias("rows"))
     per_feature = F.transform(

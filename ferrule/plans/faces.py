@@ -12,9 +12,11 @@ images in Arrow batches.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 import numpy as np
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
 from pyspark.ml.functions import array_to_vector, predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +25,10 @@ from pyspark.sql import types as T
 
 from ferrule.config import job_dir, path_exists
 from ferrule.functions.numeric import argmax, one_hot, softmax
-from ferrule.functions.pixels import channels_first, grey_grid, to_rgb
+from ferrule.functions.pixels import channels_first, grey_grid, n_bytes, to_rgb
 from ferrule.models import passes as MP
 from ferrule.operators.labels import match_report
-from ferrule.operators.ordering import seeded_head_split
+from ferrule.operators.ordering import seeded_head_split, seeded_key, with_positions
 from ferrule.sources.sinks import read_predictions_csv, write_predictions_csv
 from ferrule.sources.tables import read_table
 
@@ -35,6 +37,7 @@ _log = logging.getLogger(__name__)
 N_CLASSES = 7
 TRAIN_SIZE = 28_500
 PASSES = 20
+HELD_OUT_ITERATIONS = 40
 KEEP_ACCURACY = 0.9
 GRID = 24
 N_LATENT = GRID**2
@@ -47,7 +50,7 @@ def invalid_reason(df: DataFrame):
         .when(~F.col("channels").isin(1, 3), F.lit("bad channel count"))
         .when((F.col("height") <= 0) | (F.col("width") <= 0), F.lit("bad size"))
         .when(
-            F.length("pixels") != F.col("height") * F.col("width") * F.col("channels"),
+            F.length("pixels") != n_bytes(F.col("height"), F.col("width"), F.col("channels")),
             F.lit("wrong length"),
         )
     )
@@ -112,9 +115,9 @@ def face_attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled(spark, data_dir).select("image_id", "path", "label")
 
 
-def face_train_val_split(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def face_train_val_split(spark: SparkSession, data_dir: str, seed: int = 0, train_size: int = TRAIN_SIZE) -> DataFrame:
     rows = face_attach_labels(spark, data_dir).select("image_id")
-    return seeded_head_split(rows, "image_id", seed, TRAIN_SIZE).select("image_id", "part")
+    return seeded_head_split(rows, "image_id", seed, train_size).select("image_id", "part")
 
 
 def face_one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,45 +126,45 @@ def face_one_hot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- classifier
 
-def _ckpt(spark: SparkSession, data_dir: str) -> str:
-    return f"{job_dir(spark, 'faces', data_dir)}/checkpoints"
+def _ckpt(spark: SparkSession, data_dir: str, train_size: int = TRAIN_SIZE) -> str:
+    return f"{job_dir(spark, 'faces', data_dir)}/checkpoints-{train_size}"
 
 
-def _scaler(spark: SparkSession, data_dir: str) -> str:
-    return f"{job_dir(spark, 'faces', data_dir)}/scaler"
+def _scaler(spark: SparkSession, data_dir: str, train_size: int = TRAIN_SIZE) -> str:
+    return f"{job_dir(spark, 'faces', data_dir)}/scaler-{train_size}"
 
 
-def _features(spark: SparkSession, data_dir: str, feats: DataFrame) -> DataFrame:
+def _features(spark: SparkSession, data_dir: str, feats: DataFrame, train_size: int = TRAIN_SIZE) -> DataFrame:
     """Standardise latent features with the scaler fitted on the training part."""
-    scaler = StandardScalerModel.load(_scaler(spark, data_dir))
+    scaler = StandardScalerModel.load(_scaler(spark, data_dir, train_size))
     v = feats.withColumn("raw_x", array_to_vector("features"))
     return scaler.setInputCol("raw_x").setOutputCol("x").transform(v).drop("raw_x")
 
 
-def _training_data(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def _training_data(spark: SparkSession, data_dir: str, seed: int = 0, train_size: int = TRAIN_SIZE) -> DataFrame:
     labelled = _labelled(spark, data_dir)
-    split = seeded_head_split(labelled.select("image_id"), "image_id", seed, TRAIN_SIZE)
+    split = seeded_head_split(labelled.select("image_id"), "image_id", seed, train_size)
     rows = (
         latent(labelled)
         .join(labelled.select("image_id", "label"), "image_id")
         .join(split, "image_id")
         .where(F.col("label").between(0, N_CLASSES - 1))
     )
-    if not path_exists(spark, f"{_scaler(spark, data_dir)}/metadata"):
+    if not path_exists(spark, f"{_scaler(spark, data_dir, train_size)}/metadata"):
         train = rows.where(F.col("part") == "train").select(array_to_vector("features").alias("raw_x"))
         StandardScaler(inputCol="raw_x", outputCol="x", withMean=True, withStd=True).fit(train).write().overwrite().save(
-            _scaler(spark, data_dir)
+            _scaler(spark, data_dir, train_size)
         )
-    return _features(spark, data_dir, rows).select(
+    return _features(spark, data_dir, rows, train_size).select(
         "image_id", "x", F.col("label").cast("double").alias("label"), "part"
     )
 
 
-def train_face_classifier(spark: SparkSession, data_dir: str, seed: int = 0) -> int:
-    ckpt = _ckpt(spark, data_dir)
+def train_face_classifier(spark: SparkSession, data_dir: str, seed: int = 0, train_size: int = TRAIN_SIZE) -> int:
+    ckpt = _ckpt(spark, data_dir, train_size)
     if path_exists(spark, f"{ckpt}/metrics") and MP.saved_passes(spark, ckpt)[-1:] == [PASSES]:
         return PASSES
-    data = _training_data(spark, data_dir, seed).persist()
+    data = _training_data(spark, data_dir, seed, train_size).persist()
     try:
         return MP.train_in_passes(
             spark, data, N_LATENT, N_CLASSES, ckpt, PASSES, seed=seed,
@@ -183,18 +186,52 @@ def face_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _final_model(spark: SparkSession, data_dir: str) -> MultilayerPerceptronClassificationModel:
-    train_face_classifier(spark, data_dir)
-    return MultilayerPerceptronClassificationModel.load(f"{_ckpt(spark, data_dir)}/latest")
+def _final_model(spark: SparkSession, data_dir: str, train_size: int = TRAIN_SIZE) -> MultilayerPerceptronClassificationModel:
+    train_face_classifier(spark, data_dir, train_size=train_size)
+    return MultilayerPerceptronClassificationModel.load(f"{_ckpt(spark, data_dir, train_size)}/latest")
 
 
-def face_validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = _final_model(spark, data_dir)
-    val = _training_data(spark, data_dir).where(F.col("part") == "validation")
+def face_validation_metrics(spark: SparkSession, data_dir: str, train_size: int = TRAIN_SIZE) -> DataFrame:
+    """Log loss and accuracy on the labelled images that follow the first train_size shuffled ones."""
+    model = _final_model(spark, data_dir, train_size)
+    val = _training_data(spark, data_dir, train_size=train_size).where(F.col("part") == "validation")
     m = MP.score_metrics(MP.scores(model, val))
     return m.select("n", F.col("loss").alias("log_loss"), "accuracy")
 
 
+def held_out_predictions(features: DataFrame, folds: int = 4, seed: int = 0, iterations: int = HELD_OUT_ITERATIONS) -> DataFrame:
+    """Predict each row of (image_id, features, label) by a classifier that never saw its fold.
+
+    A seed deals the rows into folds whose sizes differ by one at most. Scaling and weights
+    are learned from the other folds alone. Returns image_id, label and predicted."""
+    dealt = with_positions(features.select("image_id"), [seeded_key(seed, "image_id"), F.col("image_id")], "fold")
+    rows = features.join(dealt.withColumn("fold", F.col("fold") % folds), "image_id").select(
+        "image_id", "fold", array_to_vector("features").alias("raw_x"), F.col("label").cast("double").alias("label")
+    ).persist()
+    head = Pipeline(stages=[
+        StandardScaler(inputCol="raw_x", outputCol="x", withMean=True, withStd=True),
+        MultilayerPerceptronClassifier(featuresCol="x", predictionCol="predicted", layers=[N_LATENT, N_CLASSES], maxIter=iterations, seed=seed),
+    ])
+    parts = []
+    for fold in range(folds):
+        seen, unseen = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        if not seen.isEmpty():
+            parts.append(head.fit(seen).transform(unseen).select("image_id", F.col("label").cast("int"), F.col("predicted").cast("int")))
+    found = reduce(DataFrame.unionByName, parts).checkpoint() if parts else rows.select("image_id", F.col("label").cast("int"), F.lit(0).alias("predicted"))
+    rows.unpersist()
+    return found
+
+
+def face_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often held-out images of each expression are taken for each other one; 49 rows."""
+    labelled = _labelled(spark, data_dir).where(F.col("label").between(0, N_CLASSES - 1))
+    found = held_out_predictions(latent(labelled).join(labelled.select("image_id", "label"), "image_id"))
+    grid = spark.range(N_CLASSES**2).select((F.col("id") / N_CLASSES).cast("int").alias("label"), (F.col("id") % N_CLASSES).cast("int").alias("predicted"))
+    counted = grid.join(found.groupBy("label", "predicted").agg(F.count("*").alias("images")), ["label", "predicted"], "left").fillna(0)
+    totals = counted.groupBy("label").agg(F.sum("images").alias("label_images"))
+    return counted.join(totals, "label").select("label", "predicted", "images", "label_images")
+
+
 def face_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train (or resume), then label every valid test image from the saved last
     pass and write ``id,label`` CSV."""

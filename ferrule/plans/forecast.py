@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferrule.config import job_dir, path_exists
-from ferrule.functions.readings import TARGET_INDEX
+from ferrule.functions.readings import TARGET_INDEX, canonical_feature
 from ferrule.models.forecaster import (
     DEFAULT_L2,
     as_forecaster,
@@ -143,7 +143,12 @@ def train_forecaster(spark: SparkSession, data_dir: str, path: str | None = None
 
 
 def forecast_train_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the forecaster; return its 163 terms (intercept, feature x lag)."""
+    """Fit and save the forecaster; return its 163 terms (intercept, feature x lag).
+
+    Sheet rows of unknown features take no part; they are written to the job's quarantine folder."""
+    raw = read_table(spark, data_dir, "air_readings")
+    unknown = raw.where(canonical_feature(F.col("feature")).isNull())
+    unknown.write.mode("overwrite").parquet(f"{job_dir(spark, 'forecast', data_dir)}/quarantine")
     model = train_forecaster(spark, data_dir)
     return as_forecaster(model).terms(spark)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+import numpy as np
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -343,11 +344,72 @@ def score_mlp(spark: SparkSession, rows: DataFrame, model_path: str, stats: Colu
     ).withColumn("label", threshold(F.col("probability")))
 
 
+# ---------------------------------------------------------------- comparison
+
+COMPARISON_SCHEMA = "method string, fold int, n_train bigint, n_holdout bigint, majority_rate double, accuracy double, log_loss double"
+
+
+def compare_models(rows: DataFrame, folds: int = 4, hidden: int = HIDDEN_UNITS, seed: int = 0) -> DataFrame:
+    """Cross-validate the three classifiers on rows of (row_id, features, label) without NULLs.
+
+    The folds are equal stretches of the rows in row_id order; rows past the last one always
+    train. Scaling statistics and the discriminant of all folds come from one scan that keeps
+    each fold's moments: a training set's are the total without its fold. The other two methods
+    are fitted fold by fold on the scaled rows. An empty holdout gives NULL rates, and training
+    rows of one class give NULL accuracy and log loss."""
+    spark = rows.sparkSession
+    placed = with_positions(rows, [F.col("row_id")], "position")
+    n = placed.count()
+    size = round(n / folds)
+    fold = F.when(F.col("position") < folds * size, F.floor(F.col("position") / max(size, 1))).otherwise(-1)
+    placed = placed.withColumn("fold", fold.cast("int")).persist()
+    means = column_stats(placed.select(*(F.get("features", FEATURE_COLS.index(c)).alias(c) for c in SCALED)), SCALED).mean
+    centre = np.array([means.get(c) or 0.0 for c in FEATURE_COLS])
+    moments = G.fold_moments(placed, "features", "label", "fold", folds, centre)
+    total = sum(moments[1:], moments[0])
+    chosen = np.isin(FEATURE_COLS, SCALED)
+    out = []
+    for k in range(folds):
+        own = total - moments[k]
+        held = placed.where(F.col("fold") == k)
+        n_train, n_held = int(own.n.sum()), int(moments[k].n.sum())
+        majority = float(moments[k].n.max() / n_held) if n_held else None
+        if not n_held or not own.n.all():
+            out += [(method, k, n_train, n_held, majority, None, None) for method in ("generative", "logistic", "mlp")]
+            continue
+        mean, deviation = own.spread()
+        shift = np.where(chosen, mean, 0.0)
+        scale = np.where(chosen, np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0), 1)
+        x = F.array(*((F.get("features", i) - float(centre[i] + shift[i])) * float(scale[i]) for i in range(len(scale))))
+        train = placed.where(F.col("fold") != k).select(x.alias("features"), "label").persist()
+        logistic = fit_logistic(train)
+        network = MultilayerPerceptronClassifier(featuresCol="x", labelCol="label", layers=[len(scale), hidden, 2], blockSize=100, maxIter=20, seed=seed)
+        network = network.fit(train.select(array_to_vector("features").alias("x"), F.col("label").cast("double").alias("label")))
+        train.unpersist()
+        scored = network.transform(held.select(array_to_vector(x).alias("x"), x.alias("z"), "label"))
+        p = {
+            "generative": own.fit(shift, scale).probability(F.col("z")),
+            "logistic": sigmoid(dot(F.col("z"), [float(v) for v in logistic.coefficients.toArray()]) + F.lit(float(logistic.intercept))),
+            "mlp": F.get(vector_to_array("probability"), 1),
+        }
+        measured = scored.agg(*(m for name, v in p.items() for m in (
+            F.avg((threshold(v) == F.col("label")).cast("double")).alias(f"{name}_accuracy"), F.avg(binary_log_loss(v, F.col("label"))).alias(f"{name}_loss"),
+        ))).first()
+        out += [(name, k, n_train, n_held, majority, measured[f"{name}_accuracy"], measured[f"{name}_loss"]) for name in p]
+    placed.unpersist()
+    return spark.createDataFrame(out, COMPARISON_SCHEMA)
+
+
+def tabular_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy and log loss of the three income classifiers on the same four folds."""
+    return compare_models(fit_rows(spark, data_dir).select("row_id", features_array().alias("features"), "label"))
+
+
 # ---------------------------------------------------------------- validation
 
 def census_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct row_id: copies, NULL features, broken one-hot groups, label
-    coverage and an overall verdict. Invalid rows are the quarantine."""
+    coverage and an overall verdict. Invalid rows are written to the job's quarantine folder."""
     raw = read_table(spark, data_dir, "census_rows")
     per_id = raw.groupBy("row_id").agg(
         F.count(F.lit(1)).cast("int").alias("copies"),
@@ -372,12 +434,15 @@ def census_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         bad.alias("bad_groups"),
         F.coalesce(F.col("has_label"), F.lit(False)).alias("has_label"),
     )
-    return out.withColumn(
+    checked = out.withColumn(
         "valid",
         (F.col("null_features") == 0)
         & (F.col("bad_groups") == 0)
         & ((F.col("split") != "train") | F.col("has_label")),
     )
+    rejected = checked.where(~F.col("valid")).drop("valid")
+    rejected.write.mode("overwrite").parquet(f"{job_dir(spark, 'tabular', data_dir)}/quarantine")
+    return checked
 
 
 def clip(p: Column) -> Column:
