@@ -269,10 +269,14 @@ def remove_common_lines(
     gone = lines.select("doc", "place", "line_id").join(common, "line_id").where(F.struct("doc", "place") != F.col("stays"))
     gone = gone.groupBy(F.col("doc").alias(id_column)).agg(F.collect_set("place").alias("_gone"))
 
-    kept = F.filter(F.split(text_column, "\n", -1), lambda x, i: ~F.array_contains("_gone", i))
+    def kept(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+    thinned = F.get(F.transform(F.array(F.split(text_column, "\n", -1)), kept), 0)  # splits a text once
     found = documents.drop("n_lines", "n_removed").join(gone, id_column, "left")
     return found.select(
-        *(F.when(F.col("_gone").isNull(), F.col(c)).otherwise(F.array_join(kept, "\n")).alias(c) if c == text_column else F.col(c) for c in documents.columns if c not in ("n_lines", "n_removed")),
+        *(F.when(F.col("_gone").isNull(), F.col(c)).otherwise(thinned).alias(c) if c == text_column else F.col(c) for c in documents.columns if c not in ("n_lines", "n_removed")),
         F.coalesce(F.char_length(text_column) - F.char_length(F.replace(text_column, F.lit("\n"), F.lit(""))) + 1, F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.when(F.col(text_column).isNotNull(), F.size("_gone")), F.lit(0)).cast("long").alias("n_removed"),
     )
