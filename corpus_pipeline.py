@@ -16,7 +16,7 @@ from ferrule.llm import decontamination, lines, near_duplicates, pieces, toxicit
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below the threshold."""
+    """Documents whose toxicity score is below the threshold; null and empty texts stay."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.keep_clean(docs, model)
 
@@ -24,10 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def thin_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without their copies of lines that stand all over the corpus.
 
-    n_chars follows the new text. A document of which nothing is left is dropped."""
-    thin = lines.remove_common_lines(docs).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    n_chars follows the new text. A document of which nothing but white space is left is
+    dropped; null and empty texts stay. Repeated rows are thinned alike."""
+    own = {c: f"_own_{c}" for c in docs.columns if c in ("n_lines", "n_removed")}
+    thin = lines.remove_common_lines(docs.withColumnsRenamed(own)).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     length = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.char_length("text")).cast(docs.schema["n_chars"].dataType)
-    return thin.withColumn("n_chars", length).select(docs.columns)
+    return thin.withColumn("n_chars", length).select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +45,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' piece ids, and whether decoding gives back the exact text."""
+    """The documents' piece ids, and whether decoding gives back the exact text. A null text has null ids.
+
+    tokens and exact replace columns of the same names."""
     model = pieces.model_file(os.environ["TOKENIZER_DIR"])
-    back = pieces.decode(pieces.encode(docs, model), model)
-    return back.withColumn("exact", F.expr("decoded <=> text")).drop("text", "decoded")
+    back = pieces.decode(pieces.encode(docs, model), model, output="_back")
+    return back.withColumn("exact", F.expr("_back <=> text")).drop("text", "_back")
 
 
 STAGES = [
