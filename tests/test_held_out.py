@@ -11,29 +11,30 @@ from ferrule.plans import faces, tabular
 
 
 def census_like(spark, n, seed=0):
-    """Invented rows of 106 features whose label depends on three of them."""
+    """Invented rows of 106 features, all but the five numeric ones 0 or 1; the label depends on three of them."""
     rng = np.random.default_rng(seed)
-    x = rng.normal(size=(n, len(tabular.FEATURE_COLS))) * 3 + 50
-    y = (x[:, 0] + x[:, 3] - x[:, 10] + rng.normal(size=n) > 52).astype(int)
+    numeric = np.isin(tabular.FEATURE_COLS, tabular.SCALED)
+    x = np.where(numeric, rng.normal(50, 3, (n, len(numeric))), rng.random((n, len(numeric))) < 0.3)
+    y = (x[:, 0] + x[:, 3] - 3 * x[:, 10] + rng.normal(size=n) > 100).astype(int)
     return x, y, spark.createDataFrame([(i, v.tolist(), int(c)) for i, (v, c) in enumerate(zip(x, y))], "row_id long, features array<double>, label int")
 
 
 def test_moments_of_folds_give_the_direct_fit(spark):
     x, y, rows = census_like(spark, 700)
     folded = rows.withColumn("fold", (F.col("row_id") % 3 - 1).cast("int"))
-    d = x.shape[1]
-    moments = G.fold_moments(folded, "features", "label", "fold", 2, np.full(d, 50.0))
-    fitted = (moments[0] + moments[1] + moments[2] - moments[1]).fit(np.full(d, -50.0), np.ones(d))
+    d, centre = x.shape[1], x.mean(axis=0).round()
+    moments = G.fold_moments(folded, "features", "label", "fold", 2, centre)
+    fitted = (moments[0] + moments[1] + moments[2] - moments[1]).fit(-centre, np.ones(d))
     direct = G.fit_gaussian(folded.where("fold <> 1"), "features", "label", d)
     assert np.allclose(fitted.w, direct.w, atol=1e-8) and fitted.b == pytest.approx(direct.b, abs=1e-6)
     seen = x[np.arange(700) % 3 != 2]
     mean, deviation = (moments[0] + moments[2]).spread()
-    assert np.allclose(mean + 50, seen.mean(axis=0)) and np.allclose(deviation, seen.std(axis=0))
+    assert np.allclose(mean + centre, seen.mean(axis=0)) and np.allclose(deviation, seen.std(axis=0))
 
 
 def test_three_classifiers_are_compared_on_the_same_folds(spark):
     _, y, rows = census_like(spark, 1202)
-    got = {(r.method, r.fold): r for r in tabular.compare_models(rows, hidden=8).collect()}
+    got = {(r.method, r.fold): r for r in tabular.compare_models(rows, hidden=30).collect()}
     assert len(got) == 12
     for k in range(4):
         own = y[300 * k : 300 * (k + 1)]
