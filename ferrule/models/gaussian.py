@@ -147,6 +147,10 @@ class Moments:
     def __sub__(self, other: Moments) -> Moments:
         return Moments(self.n - other.n, self.total - other.total, self.outer - other.outer)
 
+    def only(self, keep: np.ndarray) -> Moments:
+        """Those of some of the features."""
+        return Moments(self.n, self.total[:, keep], self.outer[:, keep][:, :, keep])
+
     def spread(self) -> tuple[np.ndarray, np.ndarray]:
         """Mean and population deviation of each feature over both classes."""
         mean = self.total.sum(axis=0) / self.n.sum()
@@ -180,4 +184,4 @@ def fold_moments(df: DataFrame, features: str, label: str, fold: str, folds: int
     out = np.zeros((folds + 1, 2, d + 1, d + 1))
     for r in parts.groupBy("fold", "label", "i").agg(Summarizer.sum(array_to_vector("row")).alias("row")).collect():
         out[r["fold"], r["label"], r["i"]] = r["row"].toArray()
-    return [Moments(x[:, 0, 0], x[:, 0, 1:], x[:, 1:, 1:]) for x in out]
+    return [Moments(np.rint(x[:, 0, 0]), x[:, 0, 1:], x[:, 1:, 1:]) for x in out]

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, StandardScalerModel
-from pyspark.ml.functions import array_to_vector, predict_batch_udf
+from pyspark.ml.functions import array_to_vector, predict_batch_udf, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -203,7 +203,9 @@ def held_out_predictions(features: DataFrame, folds: int = 4, seed: int = 0, ite
     """Predict each row of (image_id, features, label) by a classifier that never saw its fold.
 
     A seed deals the rows into folds whose sizes differ by one at most. Scaling and weights
-    are learned from the other folds alone. Returns image_id, label and predicted."""
+    are learned from the other folds alone. Returns image_id, label, predicted and label_probability,
+    the probability that the classifier gives to the label. Without other folds every class is
+    equally likely."""
     dealt = with_positions(features.select("image_id"), [seeded_key(seed, "image_id"), F.col("image_id")], "fold")
     rows = features.join(dealt.withColumn("fold", F.col("fold") % folds), "image_id").select(
         "image_id", "fold", array_to_vector("features").alias("raw_x"), F.col("label").cast("double").alias("label")
@@ -215,17 +217,30 @@ def held_out_predictions(features: DataFrame, folds: int = 4, seed: int = 0, ite
     parts = []
     for fold in range(folds):
         seen, unseen = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-        if not seen.isEmpty():
-            parts.append(head.fit(seen).transform(unseen).select("image_id", F.col("label").cast("int"), F.col("predicted").cast("int")))
-    found = reduce(DataFrame.unionByName, parts).checkpoint() if parts else rows.select("image_id", F.col("label").cast("int"), F.lit(0).alias("predicted"))
+        if seen.isEmpty():
+            scored = unseen.select("*", F.lit(0).alias("predicted"), F.array_repeat(F.lit(1 / N_CLASSES), N_CLASSES).alias("p"))
+        else:
+            scored = head.fit(seen).transform(unseen).withColumn("p", vector_to_array("probability"))
+        label = F.col("label").cast("int")
+        parts.append(scored.select("image_id", label.alias("label"), F.col("predicted").cast("int"), F.get("p", label).alias("label_probability")))
+    found = reduce(DataFrame.unionByName, parts).checkpoint()
     rows.unpersist()
     return found
 
 
+def _held_out_faces(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = _labelled(spark, data_dir).where(F.col("label").between(0, N_CLASSES - 1))
+    return held_out_predictions(latent(labelled).join(labelled.select("image_id", "label"), "image_id"))
+
+
+def face_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled images ranked by how little a classifier that never saw them believes their label."""
+    return with_positions(_held_out_faces(spark, data_dir), ["label_probability", "image_id"], "rank", base=1)
+
+
 def face_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often held-out images of each expression are taken for each other one; 49 rows."""
-    labelled = _labelled(spark, data_dir).where(F.col("label").between(0, N_CLASSES - 1))
-    found = held_out_predictions(latent(labelled).join(labelled.select("image_id", "label"), "image_id"))
+    found = _held_out_faces(spark, data_dir)
     grid = spark.range(N_CLASSES**2).select((F.col("id") / N_CLASSES).cast("int").alias("label"), (F.col("id") % N_CLASSES).cast("int").alias("predicted"))
     counted = grid.join(found.groupBy("label", "predicted").agg(F.count("*").alias("images")), ["label", "predicted"], "left").fillna(0)
     totals = counted.groupBy("label").agg(F.sum("images").alias("label_images"))

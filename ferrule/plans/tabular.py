@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.config import job_dir, path_exists
-from ferrule.functions.numeric import binary_log_loss, clip_probability, dot, sigmoid, threshold
+from ferrule.functions.numeric import EPS, binary_log_loss, clip_probability, dot, sigmoid, threshold
 from ferrule.models import gaussian as G
 from ferrule.operators.labels import MatchReport, attach_labels, match_report
 from ferrule.operators.ordering import holdout_split, k_fold, with_positions
@@ -349,6 +350,17 @@ def score_mlp(spark: SparkSession, rows: DataFrame, model_path: str, stats: Colu
 COMPARISON_SCHEMA = "method string, fold int, n_train bigint, n_holdout bigint, majority_rate double, accuracy double, log_loss double"
 
 
+def _folded(rows: DataFrame, folds: int) -> tuple[DataFrame, np.ndarray, list[G.Moments]]:
+    """Rows with their fold (-1: always trains), values near the means, and each fold's moments around them."""
+    placed = with_positions(rows, [F.col("row_id")], "position")
+    size = round(placed.count() / folds)
+    fold = F.when(F.col("position") < folds * size, F.floor(F.col("position") / max(size, 1))).otherwise(-1)
+    placed = placed.withColumn("fold", fold.cast("int")).persist()
+    means = column_stats(placed.select(*(F.get("features", FEATURE_COLS.index(c)).alias(c) for c in SCALED)), SCALED).mean
+    centre = np.array([means.get(c) or 0.0 for c in FEATURE_COLS])
+    return placed, centre, G.fold_moments(placed, "features", "label", "fold", folds, centre)
+
+
 def compare_models(rows: DataFrame, folds: int = 4, hidden: int = HIDDEN_UNITS, seed: int = 0) -> DataFrame:
     """Cross-validate the three classifiers on rows of (row_id, features, label) without NULLs.
 
@@ -358,14 +370,7 @@ def compare_models(rows: DataFrame, folds: int = 4, hidden: int = HIDDEN_UNITS,
     are fitted fold by fold on the scaled rows. An empty holdout gives NULL rates, and training
     rows of one class give NULL accuracy and log loss."""
     spark = rows.sparkSession
-    placed = with_positions(rows, [F.col("row_id")], "position")
-    n = placed.count()
-    size = round(n / folds)
-    fold = F.when(F.col("position") < folds * size, F.floor(F.col("position") / max(size, 1))).otherwise(-1)
-    placed = placed.withColumn("fold", fold.cast("int")).persist()
-    means = column_stats(placed.select(*(F.get("features", FEATURE_COLS.index(c)).alias(c) for c in SCALED)), SCALED).mean
-    centre = np.array([means.get(c) or 0.0 for c in FEATURE_COLS])
-    moments = G.fold_moments(placed, "features", "label", "fold", folds, centre)
+    placed, centre, moments = _folded(rows, folds)
     total = sum(moments[1:], moments[0])
     chosen = np.isin(FEATURE_COLS, SCALED)
     out = []
@@ -405,6 +410,63 @@ def tabular_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(fit_rows(spark, data_dir).select("row_id", features_array().alias("features"), "label"))
 
 
+QUESTIONS = [(i, i) for i in range(ONE_HOT_GROUPS[0][0])] + ONE_HOT_GROUPS
+
+
+def ablate_questions(rows: DataFrame, folds: int = 4) -> DataFrame:
+    """Held-out accuracy and log loss of the discriminant without each question, and with all of them.
+
+    rows and folds are those of compare_models. One scan gives the moments; leaving out a question
+    means leaving out its lines of them, so the 14 models of each fold take no further pass. A second
+    scan scores every held-out row with its fold's models."""
+    spark = rows.sparkSession
+    placed, centre, moments = _folded(rows, folds)
+    total = sum(moments[1:], moments[0])
+    chosen = np.isin(FEATURE_COLS, SCALED)
+    left_out = [(None, None), *QUESTIONS]
+    weights, offsets = np.zeros((folds, len(centre), len(left_out))), np.zeros((folds, len(left_out)))
+    n = int(sum(m.n.sum() for m in moments[:folds]))
+    measured = n > 0
+    for k in range(folds):
+        own = total - moments[k]
+        if not moments[k].n.any():
+            continue
+        if not own.n.all():
+            measured = False
+            break
+        mean, deviation = own.spread()
+        shift = np.where(chosen, mean, 0.0)
+        scale = np.where(chosen, np.divide(1, deviation, out=np.zeros_like(deviation), where=deviation > 0), 1)
+        for q, (first, last) in enumerate(left_out):
+            keep = np.array([i for i in range(len(centre)) if first is None or not first <= i <= last])
+            model = own.only(keep).fit(shift[keep], scale[keep])
+            weights[k, keep, q] = np.array(model.w) * scale[keep]
+            offsets[k, q] = model.b - weights[k, :, q] @ (shift + centre)
+
+    def score(batches):
+        for pdf in batches:
+            for k, own in pdf.groupby("fold"):
+                logit = np.stack(own["features"].to_numpy()) @ weights[k] + offsets[k]
+                p = np.clip(1 / (1 + np.exp(-np.clip(logit, -500, 500))), EPS, 1 - EPS)
+                y = own["label"].to_numpy()[:, None]
+                yield pd.DataFrame({
+                    "question": np.arange(len(left_out)), "right": ((p > 0.5) == (y == 1)).sum(axis=0), "loss": -np.log(np.where(y == 1, p, 1 - p)).sum(axis=0),
+                })
+
+    found = {}
+    if measured:
+        scored = placed.where("fold >= 0").select("fold", "features", "label").mapInPandas(score, "question int, right long, loss double")
+        found = {r["question"]: r for r in scored.groupBy("question").agg(F.sum("right").alias("right"), F.sum("loss").alias("loss")).collect()}
+    placed.unpersist()
+    out = [(*q, n, found[i]["right"] / n if measured else None, found[i]["loss"] / n if measured else None) for i, q in enumerate(left_out)]
+    return spark.createDataFrame(out, "first_column int, last_column int, n long, accuracy double, log_loss double")
+
+
+def census_question_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse the income classifier gets without each census question."""
+    return ablate_questions(fit_rows(spark, data_dir).select("row_id", features_array().alias("features"), "label"))
+
+
 # ---------------------------------------------------------------- validation
 
 def census_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
