@@ -55,27 +55,29 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
     equal scores are ranked by vec_id. A query never finds the row with its own id. It finds
     fewer than k only if there are fewer candidates.
 
-    Vectors that are null, empty, all zero or hold null or non-finite values take no part,
-    nor do those whose length differs from the longest ones'. Equal vectors are searched
-    once, and k + 1 of their ids are kept, as no query can return more. Repeated rows count
-    once. Other columns are ignored.
+    Vectors that are null, empty, all zero or hold null or non-finite values take no part.
+    Those with different numbers of components are searched apart, so a query finds only
+    vectors with as many as its own. Equal vectors are searched once, and k + 1 of their ids
+    are kept, as no query can return more. Repeated rows count once. Other columns are ignored.
 
-    Every block of queries meets every block of vectors, so the work is queries x vectors,
-    with the products alone kept.
+    Every block of queries meets every block of vectors, but only vectors in the buckets that
+    a query visits are multiplied with it.
     """
     valid = lambda t: t.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("v")).where(
         "id IS NOT NULL AND size(v) > 0 AND forall(v, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')) AND exists(v, x -> x <> 0)"
     ).distinct()
     rows, asked = valid(vectors), valid(queries)
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    size, longest, n = rows.agg(F.max(F.size("v")), F.max(length), F.count("*")).first()
-    rows, asked = (t.where(F.size("v") == F.lit(size or 0)) for t in (rows, asked))
-    blocks, query_blocks = -(-max(1, n) // BLOCK), -(-max(1, asked.count()) // QUERY_BLOCK)
+    size = F.size("v").alias("size")
+    sizes = rows.groupBy(size).agg(F.max(length).alias("longest"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    sizes = sizes.join(asked.groupBy(size).agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("parts")), "size").checkpoint()
 
     ranked = rows.withColumn("r", F.row_number().over(Window.partitionBy("v").orderBy("id"))).where(F.col("r") <= k + 1)
     alike = ranked.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    alike = alike.withColumn("block", F.pmod(F.xxhash64("v"), F.lit(blocks).cast("long"))).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    asked = asked.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    alike = alike.join(sizes, F.size("v") == F.col("size")).withColumn("block", F.pmod(F.xxhash64("v"), F.col("blocks"))).withColumn("part", every("parts"))
+    asked = asked.join(sizes, F.size("v") == F.col("size")).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).withColumn("block", every("blocks"))
+    alike, asked = alike.select("size", "block", "part", "v", "ids", "longest"), asked.select(F.size("v").alias("size"), "block", "part", "v", "id")
 
     def matrix(column: pa.ChunkedArray) -> np.ndarray:
         return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
@@ -85,19 +87,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
             return _FOUND.empty_table()
         left = left.take(pa.array(np.argsort([x[0].as_py() for x in left["ids"]])))
         own, query = matrix(left["v"]), matrix(right["v"])
-        score = np.where(_visits(own, query, longest, min(k + 1, len(own)), reach), query @ own.T, -np.inf)
         best = min(k + 1, len(own))
-        edge = -np.partition(-score, best - 1, axis=1)[:, best - 1]
         picked, scores = [], []
-        for row, least in zip(score, edge):
-            at = np.flatnonzero((row >= least) & (row > -np.inf))
-            at = at[np.argsort(-row[at], kind="stable")][:best]  # rows are in the order of their smallest ids
-            picked.append(at)
-            scores.append(row[at])
+        for vector, met in zip(query, _visits(own, query, left["longest"][0].as_py(), best, reach)):
+            at = np.flatnonzero(met)
+            score = own[at] @ vector
+            if best < len(at):
+                near = score >= -np.partition(-score, best - 1)[best - 1]
+                at, score = at[near], score[near]
+            order = np.argsort(-score, kind="stable")[:best]  # rows are in the order of their smallest ids
+            picked.append(at[order])
+            scores.append(score[order])
         ids = right["id"].to_numpy().repeat([len(x) for x in picked])
         return pa.table([ids, left["ids"].take(pa.array(np.concatenate(picked))), np.concatenate(scores)], schema=_FOUND)
 
-    found = alike.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInArrow(search, "query_id long, ids array<long>, score double")
+    found = alike.groupBy("size", "block", "part").cogroup(asked.groupBy("size", "block", "part")).applyInArrow(search, "query_id long, ids array<long>, score double")
     each = found.select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id <> query_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return each.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

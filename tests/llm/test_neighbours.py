@@ -46,3 +46,10 @@ def test_few_candidates_and_empty_table(spark):
     got = n.nearest(table, table.where("vec_id = 0")).collect()
     assert sorted((r.rank, r.vec_id, r.score) for r in got) == [(1, 1, 0.0), (2, 2, -1.0)]
     assert n.nearest(table.limit(0), table).collect() == []
+
+
+def test_vectors_of_another_length_change_nothing(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(9)]
+    table = spark.createDataFrame([*rows, (20, [1e9, 1.0, 1.0]), (21, [2.0, 1.0, 1.0])], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.rank, r.vec_id) for r in n.nearest(table, table.where("vec_id IN (0, 3, 20)"), k=2).collect()}
+    assert got == {(0, 1, 1), (0, 2, 2), (3, 1, 8), (3, 2, 7), (20, 1, 21)}
