@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ferrule.models import autoencoder
 from ferrule.plans import faces, tiles
@@ -76,3 +77,23 @@ def test_forward_pass_memory_does_not_grow_with_the_batch():
     assert peak < 60e6 and latent.shape == (400, 16, 8, 8) and decoded.shape == images.shape
     alone = autoencoder.forward(images[399:], weights)
     assert np.allclose(latent[399:], alone[0], atol=1e-5) and np.allclose(decoded[399:], alone[1], atol=1e-5)
+
+
+@pytest.mark.parametrize("rows", [tiles.valid_tiles])
+def test_workers_get_few_images_at_a_time(spark, rows):
+    @F.pandas_udf("long")
+    def together(ids):
+        return ids * 0 + len(ids)
+
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "10000")
+    images = spark.range(0, 2000, numPartitions=1).select(
+        F.col("id").alias("tile_id"), F.col("id").alias("image_id"), F.lit("").alias("path"), F.lit("train").alias("split"),
+        *[F.lit(1).alias(c) for c in ("height", "width", "channels")], F.unhex(F.lit("7F")).alias("pixels"),
+    )
+    try:
+        valid = rows(images)
+        assert valid.select(together(valid[0]).alias("n")).agg(F.max("n"), F.count("n")).first() == (256, 2000)
+    finally:
+        spark.conf.set(name, before)
