@@ -79,7 +79,7 @@ def test_forward_pass_memory_does_not_grow_with_the_batch():
     assert np.allclose(latent[399:], alone[0], atol=1e-5) and np.allclose(decoded[399:], alone[1], atol=1e-5)
 
 
-@pytest.mark.parametrize("rows", [tiles.valid_tiles])
+@pytest.mark.parametrize("rows", [tiles.valid_tiles, lambda t: faces.ingest(t)[0]])
 def test_workers_get_few_images_at_a_time(spark, rows):
     @F.pandas_udf("long")
     def together(ids):
