@@ -9,6 +9,7 @@ its measured size is below a bound, otherwise a shuffle join whose skewed
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -92,9 +93,29 @@ def embedding_table(vocab: DataFrame, vectors: DataFrame, dim: int, seed: int =
     return learned.unionByName(special)
 
 
+def _mean_vector(table: DataFrame):
+    """UDF of (token_ids, length): the mean of the table's vectors of the first ``length`` ids."""
+    found = table.select("token_id", "vector").toArrow().combine_chunks()
+    ids = found["token_id"].to_numpy()
+    vectors = np.asarray(found["vector"].combine_chunks().flatten()).reshape(len(ids), -1)
+    shared = table.sparkSession.sparkContext.broadcast(vectors[np.argsort(ids)])  # ids run from 0 without gaps
+
+    @F.pandas_udf("array<double>")
+    def mean(token_ids: pd.Series, length: pd.Series) -> pd.Series:
+        rows = shared.value
+        return pd.Series([rows[t[:n]].mean(axis=0, dtype=np.float64) if n else None for t, n in zip(token_ids, length)], dtype=object)
+
+    return mean
+
+
 def pooled_vectors(encoded: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Element-wise mean of the vectors of each document's first ``length`` ids
-    (<UNK> included, <PAD> excluded); length 0 gives NULL."""
+    (<UNK> included, <PAD> excluded); length 0 gives NULL.
+
+    A table of bounded size is shared with all tasks, which look the vectors up there. Only a
+    larger one is joined, which moves a vector for every token."""
+    if table.count() <= BROADCAST_VECTOR_ROWS:
+        return encoded.select(key, _mean_vector(table)("token_ids", "length").alias("vector"))
     ids = encoded.select(key, F.posexplode("token_ids").alias("pos", "token_id"), "length").where(
         F.col("pos") < F.col("length")
     )

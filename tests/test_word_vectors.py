@@ -32,3 +32,13 @@ def test_words_with_like_contexts_get_like_vectors(spark):
     same, other = (np.mean([like(f"x{i}", f"{t}{j}") for i, j in pairs]) for t in "xy")
     assert same > other + 0.1
     assert learn_word_vectors(table, "tokens", words.limit(0), 30, 3, 16).count() == 0
+
+
+def test_pooled_vectors_are_means_without_padding(spark, monkeypatch):
+    table = spark.createDataFrame([(2, [5.0, 7.0]), (0, [1.0, 2.0]), (1, [3.0, -4.0])], "token_id int, vector array<float>")
+    docs = spark.createDataFrame([(7, [0, 1, 1, 2], 3), (8, [2, 2, 2, 2], 0), (9, [2, 0, 2, 2], 2)], "id long, token_ids array<int>, length int")
+    want = {7: [7 / 3, -2.0], 8: None, 9: [3.0, 4.5]}
+    for most in (50_000, 0):  # looked up in a shared table, and joined
+        monkeypatch.setattr(V, "BROADCAST_VECTOR_ROWS", most)
+        got = {r.id: r.vector for r in V.pooled_vectors(docs, table, "id").collect()}
+        assert got[8] is None and all(np.allclose(got[i], want[i]) for i in (7, 9)) and len(got) == 3
