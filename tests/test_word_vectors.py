@@ -1,9 +1,11 @@
-"""Word vectors and their means, on invented texts."""
+"""Word vectors, their means and the rows that fits read, on invented texts."""
 
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from ferrule.models.passes import training_part
 from ferrule.models.word_vectors import learn_word_vectors, neighbour_counts
 from ferrule.operators import vocab as V
 
@@ -42,3 +44,9 @@ def test_pooled_vectors_are_means_without_padding(spark, monkeypatch):
         monkeypatch.setattr(V, "BROADCAST_VECTOR_ROWS", most)
         got = {r.id: r.vector for r in V.pooled_vectors(docs, table, "id").collect()}
         assert got[8] is None and all(np.allclose(got[i], want[i]) for i in (7, 9)) and len(got) == 3
+
+
+def test_fits_read_few_partitions(spark):
+    rows = spark.range(0, 9000, numPartitions=60).select("id", F.when(F.col("id") < 8000, "train").otherwise("validation").alias("part"))
+    train = training_part(rows)
+    assert train.rdd.getNumPartitions() == 2 and train.count() == 8000
