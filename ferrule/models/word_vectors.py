@@ -16,38 +16,57 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ferrule.operators.vocab import token_ids_udf
+
 
 def neighbour_counts(texts: DataFrame, tokens: str, window: int) -> DataFrame:
     """(a, b, n) with a <= b: how often two words stand up to ``window`` places apart, where
-    neighbours count ``window`` times and words at that distance once."""
-    t = F.col(tokens)
-
-    def apart(d: int):
-        n = F.greatest(F.size(t) - d, F.lit(0))
-        return F.zip_with(F.slice(t, 1, n), F.slice(t, d + 1, n), lambda x, y: F.struct(
-            F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), F.lit(window + 1 - d).alias("n")))
-
-    pairs = texts.select(F.explode(F.concat(*[apart(d) for d in range(1, window + 1)])).alias("p"))
-    return pairs.groupBy("p.a", "p.b").agg(F.sum("p.n").alias("n"))
-
-
-def association_rows(counts: DataFrame, words: DataFrame) -> DataFrame:
+    neighbours count ``window`` times and words at that distance once. Words are strings or ids.
+
+    Each task counts the pairs of a batch of texts at once, so that only these sums are grouped by word."""
+    kind = texts.schema[tokens].dataType.elementType.simpleString()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(0)
+            flat = lists.flatten().dictionary_encode()
+            order = pc.sort_indices(flat.dictionary)
+            words, place = flat.dictionary.take(order), np.argsort(order.to_numpy())
+            ids = place[flat.indices.to_numpy()]
+            text = np.repeat(np.arange(len(lists)), pc.fill_null(lists.value_lengths(), 0).to_numpy())
+            keys, weights = [], []
+            for d in range(1, window + 1):
+                x, y = ids[:-d], ids[d:]
+                inside = text[:-d] == text[d:]
+                keys.append((np.minimum(x, y) * len(words) + np.maximum(x, y))[inside])
+                weights.append(np.full(len(keys[-1]), window + 1 - d))
+            found, at = np.unique(np.concatenate(keys), return_inverse=True)
+            if len(found):
+                n = np.bincount(at, np.concatenate(weights)).astype(np.int64)
+                first, second = np.divmod(found, len(words))
+                yield pa.RecordBatch.from_arrays([words.take(pa.array(first)), words.take(pa.array(second)), pa.array(n)], ["a", "b", "n"])
+
+    return texts.select(tokens).mapInArrow(count, f"a {kind}, b {kind}, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+
+
+def association_rows(counts: DataFrame) -> DataFrame:
     """(token_id, near, weight): for each word the ids of those that stand near it more often than
-    by chance, and the logarithm of how much more often. ``words`` has token and token_id."""
-    one = counts.join(words.select(F.col("token").alias("a"), F.col("token_id").alias("i")), "a").join(
-        words.select(F.col("token").alias("b"), F.col("token_id").alias("j")), "b")
-    both = one.select("i", "j", F.when(F.col("i") == F.col("j"), 2 * F.col("n")).otherwise(F.col("n")).alias("n")).unionByName(
-        one.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "n"))
+    by chance, and the logarithm of how much more often. ``counts`` has the ids a and b, and n."""
+    both = counts.select(F.col("a").alias("i"), F.col("b").alias("j"), F.when(F.col("a") == F.col("b"), 2 * F.col("n")).otherwise(F.col("n")).alias("n")).unionByName(
+        counts.where(F.col("a") != F.col("b")).select(F.col("b").alias("i"), F.col("a").alias("j"), "n"))
     totals = both.groupBy("i").agg(F.sum("n").alias("t"))
     everything = totals.agg(F.sum("t")).first()[0] or 0
     joined = both.join(totals.withColumnRenamed("t", "ti"), "i").join(totals.select(F.col("i").alias("j"), F.col("t").alias("tj")), "j")
     weight = F.log(F.col("n") * F.lit(float(everything)) / F.col("ti") / F.col("tj"))
     listed = joined.select("i", "j", weight.cast("float").alias("w")).where(F.col("w") > 0).groupBy("i").agg(
         F.array_sort(F.collect_list(F.struct("j", "w"))).alias("s"))
-    return listed.select(F.col("i").alias("token_id"), F.col("s.j").alias("near"), F.col("s.w").alias("weight"))
+    # a few megabytes would otherwise end in one partition, and each pass in one task
+    spread = listed.repartition(counts.sparkSession.sparkContext.defaultParallelism, "i")
+    return spread.select(F.col("i").alias("token_id"), F.col("s.j").alias("near"), F.col("s.w").alias("weight"))
 
 
 def _multiplied(rows: DataFrame, vectors: np.ndarray) -> np.ndarray:
@@ -75,8 +94,9 @@ def learn_word_vectors(texts: DataFrame, tokens: str, words: DataFrame, size: in
     spark, n = texts.sparkSession, words.count()
     rng = np.random.RandomState(seed)
     vectors = rng.normal(size=(n, min(n, size)))
-    # written out, since the rows below use the counts several times
-    rows = association_rows(neighbour_counts(texts, tokens, window).checkpoint(), words).persist()
+    ids = texts.select(token_ids_udf(words, -1)(tokens).alias("ids"))
+    # written out, since the rows below use the counts several times; -1 stands for words outside the vocabulary
+    rows = association_rows(neighbour_counts(ids, "ids", window).where("a >= 0").checkpoint()).persist()
     for _ in range(passes if n else 0):
         vectors = _multiplied(rows, np.linalg.qr(vectors)[0])
     rows.unpersist()

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrule.functions.text import pad_sequence
@@ -55,21 +57,41 @@ def special_ids(vocab: DataFrame) -> tuple[int, int]:
     return ids[PAD], ids[UNK]
 
 
+def token_ids_udf(words: DataFrame, unknown: int):
+    """UDF of a list of tokens: their ids in ``words`` (token, token_id), ``unknown`` for others."""
+    found = words.toArrow().combine_chunks()
+    shared = words.sparkSession.sparkContext.broadcast((found["token"].combine_chunks(), np.append(found["token_id"].to_numpy(), unknown).astype(np.int32)))
+
+    @F.arrow_udf("array<int>")
+    def look_up(tokens: pa.Array) -> pa.Array:
+        known, ids = shared.value
+        at = pc.fill_null(pc.index_in(tokens.flatten(), value_set=known), len(known)).to_numpy()
+        ends = np.cumsum(np.append(0, pc.fill_null(tokens.value_lengths(), 0).to_numpy()))
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids[at]))
+
+    return look_up
+
+
 def encode_tokens(docs: DataFrame, vocab: DataFrame, key: str, n: int = 40, col: str = "tokens") -> DataFrame:
     """Token ids in order (unknown -> <UNK>), first ``n`` kept, right-padded with <PAD>.
+    ``length`` is the number of real ids kept; a document without a key has none.
 
-    The cut to ``n`` happens before the explode, so long documents cost only
-    ``n`` lookups. ``length`` is the number of real ids kept."""
+    A vocabulary of bounded size is shared with all tasks, which look the tokens up there. Only a
+    larger one is joined, which moves every token kept."""
     pad_id, unk_id = special_ids(vocab)
-    lookup = maybe_broadcast(vocab.where(F.col("count").isNotNull()).select("token", "token_id"))
-    exploded = docs.select(key, F.posexplode(F.slice(col, 1, n)).alias("pos", "token"))
-    ids = exploded.join(lookup, "token", "left").select(
-        key, "pos", F.coalesce(F.col("token_id"), F.lit(unk_id)).alias("token_id")
-    )
-    grouped = ids.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "token_id"))).alias("s"))
-    enc = docs.select(key).join(grouped, key, "left").select(
-        key, F.coalesce(F.transform("s", lambda e: e["token_id"]), F.array().cast("array<int>")).alias("ids")
-    )
+    lookup = vocab.where(F.col("count").isNotNull()).select("token", "token_id")
+    kept = F.slice(col, 1, n)
+    if lookup.count() <= BROADCAST_ROWS:
+        tokens = F.when(F.col(key).isNotNull(), kept).otherwise(F.array().cast("array<string>"))
+        enc = docs.select(key, token_ids_udf(lookup, unk_id)(tokens).alias("ids"))
+    else:
+        ids = docs.select(key, F.posexplode(kept).alias("pos", "token")).join(lookup, "token", "left").select(
+            key, "pos", F.coalesce(F.col("token_id"), F.lit(unk_id)).alias("token_id")
+        )
+        grouped = ids.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "token_id"))).alias("s"))
+        enc = docs.select(key).join(grouped, key, "left").select(
+            key, F.coalesce(F.transform("s", lambda e: e["token_id"]), F.array().cast("array<int>")).alias("ids")
+        )
     return enc.select(
         key,
         pad_sequence(F.col("ids"), n, pad_id).alias("token_ids"),
@@ -108,14 +130,14 @@ def _mean_vector(table: DataFrame):
     return mean
 
 
-def pooled_vectors(encoded: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Element-wise mean of the vectors of each document's first ``length`` ids
-    (<UNK> included, <PAD> excluded); length 0 gives NULL.
+def with_mean_vector(encoded: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``encoded`` and ``vector``: the element-wise mean of the vectors of each document's first
+    ``length`` ids (<UNK> included, <PAD> excluded); length 0 gives NULL.
 
     A table of bounded size is shared with all tasks, which look the vectors up there. Only a
     larger one is joined, which moves a vector for every token."""
     if table.count() <= BROADCAST_VECTOR_ROWS:
-        return encoded.select(key, _mean_vector(table)("token_ids", "length").alias("vector"))
+        return encoded.withColumn("vector", _mean_vector(table)("token_ids", "length"))
     ids = encoded.select(key, F.posexplode("token_ids").alias("pos", "token_id"), "length").where(
         F.col("pos") < F.col("length")
     )
@@ -129,7 +151,41 @@ def pooled_vectors(encoded: DataFrame, table: DataFrame, key: str) -> DataFrame:
         .agg(Summarizer.mean(F.col("v")).alias("m"))
         .select(key, vector_to_array("m").alias("vector"))
     )
-    return encoded.select(key).join(means, key, "left").select(key, "vector")
+    return encoded.join(means, key, "left")
+
+
+def pooled_vectors(encoded: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Key and mean vector of each document, as in :func:`with_mean_vector`."""
+    return with_mean_vector(encoded, table, key).select(key, "vector")
+
+
+def _summaries(log_odds: DataFrame):
+    """UDF of (token_ids, length, fold): sum, mean, maximum and minimum of the log-odds of the first ``length`` ids."""
+    found = log_odds.select("token_id", "fold", "log_odds").toPandas()
+    values = np.zeros((found["fold"].max() + 1, found["token_id"].max() + 1))
+    values[found["fold"], found["token_id"]] = found["log_odds"]
+    shared = log_odds.sparkSession.sparkContext.broadcast(values)
+
+    @F.arrow_udf("array<double>")
+    def summarise(token_ids: pa.Array, length: pa.Array, fold: pa.Array) -> pa.Array:
+        n = length.to_numpy()[:, None]
+        ids = token_ids.flatten().to_numpy().reshape(len(n), -1)
+        real = np.arange(ids.shape[1]) < n
+        odds = shared.value[fold.to_numpy()[:, None], np.where(real, ids, 0)]
+        total = np.where(real, odds, 0.0).sum(axis=1, keepdims=True)
+        most = np.where(real, odds, -np.inf).max(axis=1, keepdims=True)
+        least = np.where(real, odds, np.inf).min(axis=1, keepdims=True)
+        out = np.where(n > 0, np.hstack([total, total / np.maximum(n, 1), most, least]), 0.0)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1, dtype=np.int32) * 4), pa.array(out.ravel()))
+
+    return summarise
+
+
+def with_log_odds_summaries(encoded: DataFrame, log_odds: DataFrame, fold: Column) -> DataFrame:
+    """``encoded`` and ``odds``: sum, mean, maximum and minimum of the log-odds of each document's
+    first ``length`` ids (all 0 without ids). ``log_odds`` has token_id, fold and log_odds for
+    every id but <PAD>; ``fold`` picks the document's values."""
+    return encoded.withColumn("odds", _summaries(log_odds)("token_ids", "length", fold))
 
 
 def token_log_odds(encoded: DataFrame, labels: DataFrame, vocab: DataFrame, key: str,

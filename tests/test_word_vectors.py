@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ferrule.models.passes import training_part
-from ferrule.models.word_vectors import learn_word_vectors, neighbour_counts
+from ferrule.models.word_vectors import association_rows, learn_word_vectors, neighbour_counts
 from ferrule.operators import vocab as V
 
 
@@ -36,6 +36,13 @@ def test_words_with_like_contexts_get_like_vectors(spark):
     assert learn_word_vectors(table, "tokens", words.limit(0), 30, 3, 16).count() == 0
 
 
+def test_word_ids_are_counted_and_their_rows_spread_over_tasks(spark):
+    table = spark.createDataFrame([([i % 50, (i * 7) % 50, (i * 3) % 50],) for i in range(500)], "ids array<int>")
+    rows = association_rows(neighbour_counts(table, "ids", 2)).persist()
+    assert rows.count() == 50 and rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    rows.unpersist()
+
+
 def test_pooled_vectors_are_means_without_padding(spark, monkeypatch):
     table = spark.createDataFrame([(2, [5.0, 7.0]), (0, [1.0, 2.0]), (1, [3.0, -4.0])], "token_id int, vector array<float>")
     docs = spark.createDataFrame([(7, [0, 1, 1, 2], 3), (8, [2, 2, 2, 2], 0), (9, [2, 0, 2, 2], 2)], "id long, token_ids array<int>, length int")
