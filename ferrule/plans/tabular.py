@@ -280,6 +280,7 @@ def logistic_loss_trace(spark: SparkSession, data_dir: str, every: int = 500, ma
 
 # ---------------------------------------------------------------- neural network
 
+ROWS_PER_TASK = 50_000  # about 43 MB of 106 features each
 HIDDEN_UNITS = 689
 
 
@@ -295,6 +296,14 @@ def tabular_mlp_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(HOLDOUT_SCHEMA).parquet(path)
 
 
+def spread_rows(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """``n`` rows over all cores, with about ROWS_PER_TASK in a task at most.
+
+    Census rows are far smaller in a shuffle than in memory, so partitions sized by the shuffle
+    would give a few tasks gigabytes to read in each step of a fit."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, 1 + n // ROWS_PER_TASK), key)
+
+
 def tabular_mlp_job(spark: SparkSession, data_dir: str, seed: int = 0, max_iter: int = 20,
                     batch: int = 100) -> DataFrame:
     """106 -> 689 -> 2 network on standardised rows; 25% seeded holdout for the
@@ -304,7 +313,7 @@ def tabular_mlp_job(spark: SparkSession, data_dir: str, seed: int = 0, max_iter:
     rows = _scaled_fit_rows(spark, data_dir, stats)
     require_both_classes(rows)
     split = holdout_split(rows.select("row_id"), "row_id", 0.25, seed)
-    data = rows.join(split, "row_id").select(
+    data = spread_rows(rows.join(split, "row_id"), "row_id", split.count()).select(
         array_to_vector("features").alias("x"), F.col("label").cast("double").alias("label"), "holdout"
     ).persist()
     try:

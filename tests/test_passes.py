@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ferrule.models.passes import run_passes
 from ferrule.operators import vocab as V
+from ferrule.plans import tabular
 
 
 def test_next_pass_is_fitted_while_the_last_one_is_saved(spark):
@@ -42,3 +43,10 @@ def test_log_odds_are_summarised_without_a_shuffle(spark):
     for i, ids, n, fold in docs:
         x = [odds[t, fold] for t in ids[:n]]
         assert np.allclose(got[i], [sum(x), np.mean(x), max(x), min(x)] if n else [0.0] * 4)
+
+
+def test_rows_of_a_fit_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tabular, "ROWS_PER_TASK", 100)
+    rows = spark.range(0, 3000, numPartitions=1).withColumnRenamed("id", "row_id")
+    sizes = tabular.spread_rows(rows, "row_id", 3000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 31 and sum(r["count"] for r in sizes) == 3000 and max(r["count"] for r in sizes) < 200
