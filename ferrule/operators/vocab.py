@@ -9,7 +9,6 @@ its measured size is below a bound, otherwise a shuffle join whose skewed
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -122,10 +121,15 @@ def _mean_vector(table: DataFrame):
     vectors = np.asarray(found["vector"].combine_chunks().flatten()).reshape(len(ids), -1)
     shared = table.sparkSession.sparkContext.broadcast(vectors[np.argsort(ids)])  # ids run from 0 without gaps
 
-    @F.pandas_udf("array<double>")
-    def mean(token_ids: pd.Series, length: pd.Series) -> pd.Series:
-        rows = shared.value
-        return pd.Series([rows[t[:n]].mean(axis=0, dtype=np.float64) if n else None for t, n in zip(token_ids, length)], dtype=object)
+    @F.arrow_udf("array<double>")
+    def mean(token_ids: pa.Array, length: pa.Array) -> pa.Array:
+        rows, n = shared.value, length.to_numpy()
+        ids = token_ids.flatten().to_numpy().reshape(len(n), -1)
+        out = np.zeros((len(n), rows.shape[1]))
+        for i in np.flatnonzero(n):
+            rows[ids[i, : n[i]]].mean(axis=0, dtype=np.float64, out=out[i])
+        ends = np.arange(len(n) + 1, dtype=np.int32) * rows.shape[1]
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(out.ravel()), mask=pa.array(n == 0))
 
     return mean
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import regex
 
 from ferrule.functions.text import (fold_contractions, line_tokens, normalize_text, pad_sequence,
@@ -142,3 +143,10 @@ def test_out_of_fold_log_odds_leave_out_own_fold(spark):
             c0, c1 = n.get(tid, [0, 0])
             want = math.log((c1 + 5) / (t1 + 5 * v)) - math.log((c0 + 5) / (t0 + 5 * v))
             assert abs(got[(tid, f)] - want) < 1e-12, (tid, f)
+
+
+def test_mean_vectors_come_from_whole_arrow_batches(spark):
+    table = spark.createDataFrame([(1, [3.0, 5.0]), (0, [1.0, 2.0]), (2, [9.0, 9.0])], "token_id int, vector array<float>")
+    mean = V._mean_vector(table).func
+    got = mean(pa.array([[0, 1, 2], [2, 2, 2], [1, 2, 2]], pa.list_(pa.int32())), pa.array([2, 0, 1], pa.int32()))
+    assert got.to_pylist() == [[2.0, 3.5], None, [3.0, 5.0]]
