@@ -57,7 +57,9 @@ def start_comment_scoring(spark: SparkSession, data_dir: str, passes: list[int],
     )
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        write_epoch(TX.score_comments(spark, data_dir, batch, passes), f"{base}/scored", epoch)
+        # the stream's state fixes the partitions of a batch, however few comments they hold
+        spread = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, "comment_id")
+        write_epoch(TX.score_comments(spark, data_dir, spread, passes), f"{base}/scored", epoch)
 
     return run_stream(stream, f"{base}/progress", handle, available_now)
 

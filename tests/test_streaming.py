@@ -1,11 +1,14 @@
 """Streaming jobs end with the same rows as their batch forms."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import rows
 from ferrule.plans import faces, forecast
+from ferrule.plans import text as TX
 from ferrule.streaming import blocks, sheets
 from ferrule.streaming import faces as face_stream
+from ferrule.streaming.comments import start_comment_scoring
 
 PAIRS = [
     ("sheets", sheets.sheet_stream_upsert, forecast.sheet_current_upsert),
@@ -43,3 +46,19 @@ def test_face_csv_round_trip(spark, small_dir):
     want = faces.face_classifier_job(spark, small_dir).withColumnRenamed("image_id", "id")
     got = faces.face_predictions_csv(spark, small_dir)
     assert rows(got.toPandas(), ["id", "label"]) == rows(want.toPandas(), ["id", "label"])
+
+
+def test_scored_batches_are_spread_by_cores_not_by_state(spark, small_dir, tmp_path, monkeypatch):
+    seen, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+
+    def score(spark, data_dir, batch, passes):
+        seen.append(batch.rdd.getNumPartitions())
+        return batch.select("comment_id", F.lit(0.5).alias("probability"), F.lit(0).alias("label"))
+
+    monkeypatch.setattr(TX, "score_comments", score)
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        start_comment_scoring(spark, small_dir, [], str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen and set(seen) == {spark.sparkContext.defaultParallelism}
