@@ -86,6 +86,21 @@ def _multiplied(rows: DataFrame, vectors: np.ndarray) -> np.ndarray:
     return out
 
 
+def orthonormal(a: np.ndarray) -> np.ndarray:
+    """Orthonormal columns that span those of ``a``, by products of the whole table, which are far faster
+    than column after column. The second round takes out the rounding errors of the first.
+    Only a table whose columns depend on each other is left to the slow way."""
+    try:
+        q = a
+        for _ in range(2):
+            q = q @ np.linalg.inv(np.linalg.cholesky(q.T @ q)).T
+        if np.abs(q.T @ q - np.eye(q.shape[1])).max(initial=0) < 1e-9:
+            return q
+    except np.linalg.LinAlgError:
+        pass
+    return np.linalg.qr(a)[0]
+
+
 def learn_word_vectors(texts: DataFrame, tokens: str, words: DataFrame, size: int, window: int, passes: int, seed: int = 0) -> DataFrame:
     """(token_id, vector) with ``size`` numbers for each of ``words`` (token, and token_id from 0 on).
 
@@ -98,7 +113,7 @@ def learn_word_vectors(texts: DataFrame, tokens: str, words: DataFrame, size: in
     # written out, since the rows below use the counts several times; -1 stands for words outside the vocabulary
     rows = association_rows(neighbour_counts(ids, "ids", window).where("a >= 0").checkpoint()).persist()
     for _ in range(passes if n else 0):
-        vectors = _multiplied(rows, np.linalg.qr(vectors)[0])
+        vectors = _multiplied(rows, orthonormal(vectors))
     rows.unpersist()
     left, strength, _ = np.linalg.svd(vectors, full_matrices=False)
     found = np.zeros((n, size))

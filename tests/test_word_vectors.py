@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ferrule.models.passes import training_part
-from ferrule.models.word_vectors import association_rows, learn_word_vectors, neighbour_counts
+from ferrule.models.word_vectors import association_rows, learn_word_vectors, neighbour_counts, orthonormal
 from ferrule.operators import vocab as V
 
 
@@ -57,3 +57,11 @@ def test_fits_read_few_partitions(spark):
     rows = spark.range(0, 9000, numPartitions=60).select("id", F.when(F.col("id") < 8000, "train").otherwise("validation").alias("part"))
     train = training_part(rows)
     assert train.rdd.getNumPartitions() == 2 and train.count() == 8000
+
+
+def test_orthonormal_columns_span_the_table():
+    rng = np.random.default_rng(0)
+    table = rng.normal(size=(200, 12)) * 10.0 ** -np.arange(12)
+    for a in (table, np.hstack([table, table[:, :3]]), np.zeros((20, 4)), np.zeros((0, 0))):
+        q = orthonormal(a)
+        assert np.allclose(q.T @ q, np.eye(q.shape[1])) and np.allclose(q @ (q.T @ a), a)
