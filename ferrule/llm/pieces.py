@@ -26,7 +26,7 @@ _WRITTEN = "\U0010ffff"
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _KNOWN_WORDS = 300_000
 #: Characters of one group of equal-length words, at most.
-_GROUP = 1 << 18
+_GROUP = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -155,17 +155,17 @@ def encode(documents: DataFrame, model: bytes, text_column: str = "text", output
     pieces = documents.sparkSession.sparkContext.broadcast(load(model))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, np.ndarray] = {}
+        known: dict[str, bytes] = {}  # a small array takes three times the memory of its bytes
         for batch in ta.slices(batches, text_column):
             texts = batch.column(text_column).to_pylist()
             cut = [_WORD.findall(SPACE + t.replace(SPACE, _WRITTEN).replace(" ", SPACE)) if t else [] for t in texts]
             if len(known) > _KNOWN_WORDS:
                 known.clear()
             new = list({w for words in cut for w in words if w not in known})
-            known.update(zip(new, encode_words(pieces.value, new)))
+            known.update(zip(new, (x.tobytes() for x in encode_words(pieces.value, new))))
             ids = [known[w] for words in cut for w in words]
-            ends = np.concatenate(([0], np.cumsum([len(x) for x in ids], dtype=np.int64)))[np.cumsum([0, *map(len, cut)])]
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids) if ids else [], pa.int32()), mask=None)
+            ends = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)))[np.cumsum([0, *map(len, cut)])]
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)), mask=None)
             if batch.column(text_column).null_count:
                 tokens = pa.array([None if t is None else x for t, x in zip(texts, tokens.to_pylist())], pa.list_(pa.int32()))
             kept = [n for n in batch.schema.names if n != output]

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -43,3 +44,13 @@ def test_words_get_the_most_likely_pieces(model):
 
 def test_empty_table(spark, model):
     assert p.encode(spark.createDataFrame([], "doc_id long, text string"), model).collect() == []
+
+
+def test_many_words_are_encoded_in_little_memory(model):
+    pieces, rng = p.load(model), random.Random(1)
+    words = ["".join(rng.choices("aeinrstlh", k=12)) for _ in range(20_000)]
+    tracemalloc.start()
+    p.encode_words(pieces, words)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 30e6
