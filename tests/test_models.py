@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ferrule.models import gaussian as G
 from ferrule.models.forecaster import fit_forecaster
-from ferrule.models.pca import fit_whitening
+from ferrule.models.pca import _gram_fn, fit_whitening
 from ferrule.operators.graph import knn_graph
 from ferrule.plans import forecast, tabular, tiles
 
@@ -104,3 +104,13 @@ def test_tile_graph_is_symmetric(spark, small_dir):
     edges = {(r["src"], r["dst"]): r["weight"] for r in tiles.tile_knn_graph(spark, small_dir).collect()}
     assert all(edges.get((b, a)) == w for (a, b), w in edges.items())
     assert {w for w in edges.values()} <= {0.5, 1.0}
+
+
+def test_products_of_long_vectors_leave_a_task_in_slices():
+    x = np.random.default_rng(0).normal(size=(20, 700))
+    parts = list(_gram_fn(700)(iter([pd.DataFrame({"v": list(x[:12])}), pd.DataFrame({"v": list(x[12:])})])))
+    assert len(parts) > 2 and max(len(p) for p in parts) * 700 <= 1 << 18
+    whole = pd.concat(parts)
+    assert whole["i"].tolist() == list(range(701)) and set(whole["n"]) == {20}
+    np.testing.assert_allclose(np.stack(whole["row"].to_numpy()), np.vstack((x.T @ x, x.sum(axis=0))), atol=1e-9)
+    assert not list(_gram_fn(700)(iter([])))
