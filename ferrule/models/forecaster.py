@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.stat import Summarizer
@@ -39,12 +40,13 @@ class Forecaster:
         return F.lit(self.intercept) + dot(features, self.weights, null_as_zero=True)
 
     def terms(self, spark: SparkSession) -> DataFrame:
-        """One row per model term: the intercept, then (feature, lag) weights."""
+        """One row per model term: the intercept, then (feature, lag) weights. They go as an Arrow table, which takes no Python worker."""
         rows = [("intercept", None, float(self.intercept))]
         for f, name in enumerate(FEATURES):
             for k in range(WINDOW):
                 rows.append((name, WINDOW - k, float(self.weights[WINDOW * f + k])))
-        return spark.createDataFrame(rows, "term string, lag int, weight double")
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int32(), pa.float64()))]
+        return spark.createDataFrame(pa.table(columns, ["term", "lag", "weight"]))
 
 
 def fit_forecaster(windows: DataFrame, l2: float = DEFAULT_L2) -> LinearRegressionModel:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrule.models import gaussian as G
-from ferrule.models.forecaster import fit_forecaster
+from ferrule.models.forecaster import Forecaster, fit_forecaster
 from ferrule.models.pca import _gram_fn, fit_whitening
 from ferrule.operators.graph import knn_graph
 from ferrule.plans import forecast, tabular, tiles
@@ -114,3 +114,12 @@ def test_products_of_long_vectors_leave_a_task_in_slices():
     assert whole["i"].tolist() == list(range(701)) and set(whole["n"]) == {20}
     np.testing.assert_allclose(np.stack(whole["row"].to_numpy()), np.vstack((x.T @ x, x.sum(axis=0))), atol=1e-9)
     assert not list(_gram_fn(700)(iter([])))
+
+
+def test_model_terms_take_no_python_worker(spark):
+    terms = Forecaster(0.5, [float(i) for i in range(162)]).terms(spark)
+    assert "ExistingRDD" not in terms._jdf.queryExecution().executedPlan().toString()
+    rows = terms.collect()
+    assert terms.dtypes == [("term", "string"), ("lag", "int"), ("weight", "double")] and len(rows) == 163
+    assert tuple(rows[0]) == ("intercept", None, 0.5) and [r.weight for r in rows[1:]] == [float(i) for i in range(162)]
+    assert [r.lag for r in rows[1:10]] == list(range(9, 0, -1))
